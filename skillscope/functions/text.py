@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.isspace() sees it: Java's Unicode
-# White_Space class plus the four information separators U+001C..U+001F.
-WS_CLASS = r"\s\x1c-\x1f"
+# Unicode white space as Python's str.isspace() sees it, listed as plain
+# ranges (a range class is cheaper per character than a Unicode property).
+WS_CLASS = r"\t\n\x0b\f\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Separators of the free-text tokenizer: runs of white space or - / ; , . ( ) [ ]
-TOKEN_SPLIT = rf"(?U)[{WS_CLASS}\-/;,.()\[\]]+"
+TOKEN_SPLIT = rf"[{WS_CLASS}\-/;,.()\[\]]+"
 
 # First "<number> Euro(s) à <number>" in a salary label, case-sensitive.
 SALARY_RANGE = r"(?U)(\d+(?:\.\d+)?)\s*Euros?\s*à\s*(\d+(?:\.\d+)?)"
@@ -28,7 +28,7 @@ DECIMAL_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (Python ``str.strip()``)."""
-    return F.regexp_replace(c, rf"(?U)^[{WS_CLASS}]+|[{WS_CLASS}]+$", "")
+    return F.regexp_replace(c, rf"^[{WS_CLASS}]+|[{WS_CLASS}]+$", "")
 
 
 def strip_chars(c: Column, chars: str) -> Column:
@@ -40,7 +40,7 @@ def strip_chars(c: Column, chars: str) -> Column:
 def tokenize(text: Column) -> Column:
     """Distinct non-empty tokens of an already lower-cased text, sorted by code point."""
     pieces = F.split(text, TOKEN_SPLIT, -1)
-    return F.array_sort(F.array_distinct(F.filter(pieces, lambda t: t != F.lit(""))))
+    return F.array_sort(F.array_distinct(F.array_remove(pieces, "")))
 
 
 def decimal_or_null(c: Column) -> Column:

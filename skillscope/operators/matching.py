@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup that is shipped whole to every task.
@@ -80,3 +80,55 @@ def match_text(docs: DataFrame, keys: list[str], text_col: str, tokens_col: str,
     by_token = match_tokens(tokens, "_token", word_aliases(aliases)).select(*keys, "skill")
     by_phrase = _phrase_hits(docs, keys, text_col, phrase_aliases(aliases))
     return by_token.unionByName(by_phrase).distinct()
+
+
+# Largest dictionary matched inside each row: aliases in all, and phrases,
+# each of which becomes one substring test in the generated code.
+MAX_INLINE_ALIASES = 50_000
+MAX_INLINE_PHRASES = 500
+
+
+class AliasLookup:
+    """The alias dictionary as in-row expressions, when its size is proven small.
+
+    With at most ``MAX_INLINE_ALIASES`` rows the dictionary becomes one
+    literal map (one-word aliases) and one literal list (phrases), so every
+    row is matched where it is read: no join, no shuffle of the matched text,
+    and the match result travels instead of the text.  ``inline`` is False
+    for a larger dictionary; callers then use the join-based matchers above.
+    """
+
+    def __init__(self, aliases: DataFrame, bound: int = MAX_INLINE_ALIASES,
+                 phrase_bound: int = MAX_INLINE_PHRASES):
+        self.aliases = aliases
+        small, _ = row_count_at_most(aliases, bound)
+        few, _ = row_count_at_most(phrase_aliases(aliases), phrase_bound)
+        self.inline = small and few
+        if not self.inline:
+            return
+        pairs = [(r["alias"], r["canonical"]) for r in aliases.select("alias", "canonical").collect()]
+        words = [(a, c) for a, c in pairs if " " not in a]
+        phrases = [(a, c) for a, c in pairs if " " in a]
+        self._phrase_pairs = phrases
+        self._words = F.lit([a for a, _ in words]).cast("array<string>")
+        self._word_map = F.map_from_arrays(
+            self._words, F.lit([c for _, c in words]).cast("array<string>"))
+        self._all_map = F.map_from_arrays(
+            F.lit([a for a, _ in pairs]).cast("array<string>"),
+            F.lit([c for _, c in pairs]).cast("array<string>"))
+
+    def skill_of(self, key: Column) -> Column:
+        """Canonical name of the alias equal to ``key``, else null."""
+        return F.element_at(self._all_map, key)
+
+    def text_skills(self, text: Column, tokens: Column) -> Column:
+        """Distinct canonical names found in a text: token equality for words, substring for phrases."""
+        # A hashed intersection finds the few tokens that are aliases; only
+        # those are then looked up for their canonical names.
+        found = F.array_intersect(tokens, self._words)
+        by_word = F.transform(found, lambda t: F.element_at(self._word_map, t))
+        # One generated substring test per phrase; the text is computed once
+        # per row by common-subexpression elimination.
+        hits = [F.when(text.contains(F.lit(a)), F.lit(c)) for a, c in self._phrase_pairs]
+        by_phrase = F.array_compact(F.array(*hits)) if hits else F.array().cast("array<string>")
+        return F.array_distinct(F.concat(by_word, by_phrase))

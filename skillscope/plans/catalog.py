@@ -12,12 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillscope.functions import html as h
 from skillscope.functions import text as tx
 from skillscope.operators import matching
+from skillscope.operators.materialize import materialize
 from skillscope.operators.merge import keyed_merge
 from skillscope.sources import schemas
 from skillscope.sources.raw import RawTables
@@ -27,6 +29,10 @@ ALLOWED_DOMAINS = ["Data", "Développement", "Systèmes & Réseaux", "Cybersécu
 DEFAULT_BASE_URL = "https://cours.example.org"
 PROVIDER = "OpenClassrooms"
 
+# The page walkers are shipped to the Python workers with the task itself, so
+# executors need no installed copy of this package to parse pages.
+cloudpickle.register_pickle_by_value(h)
+
 CARD_SCHEMA = ("page_key string, card_pos int, href string, domain string, title string, "
                "level string, duration_text string")
 TAG_SCHEMA = "slug string, tag_pos int, tag string"
@@ -102,11 +108,35 @@ class CatalogBuild:
     def __init__(self, catalog_pages: DataFrame, detail_pages: DataFrame, aliases: DataFrame,
                  base_url: str = DEFAULT_BASE_URL):
         self.aliases = aliases
-        self.cards = extract_cards(catalog_pages)
-        self.kept = keep_allowed(self.cards)
-        self.clean = clean_fields(self.kept, base_url)
-        self.firsts = first_card_per_url(self.clean)
-        self.tags = extract_tags(detail_pages)
+        self._pages, self._details = catalog_pages, detail_pages
+        self._base_url = base_url
+        self._cards = self._tags = None
+
+    @property
+    def cards(self) -> DataFrame:
+        """Parsed cards, checkpointed once so the HTML is walked a single time."""
+        if self._cards is None:
+            self._cards = materialize(extract_cards(self._pages))
+        return self._cards
+
+    @property
+    def tags(self) -> DataFrame:
+        """Parsed detail-page tags, checkpointed once."""
+        if self._tags is None:
+            self._tags = materialize(extract_tags(self._details))
+        return self._tags
+
+    @property
+    def kept(self) -> DataFrame:
+        return keep_allowed(self.cards)
+
+    @property
+    def clean(self) -> DataFrame:
+        return clean_fields(self.kept, self._base_url)
+
+    @property
+    def firsts(self) -> DataFrame:
+        return first_card_per_url(self.clean)
 
     def trainings(self) -> DataFrame:
         return self.firsts.select(*schemas.TRAINING_COLUMNS)

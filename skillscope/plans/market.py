@@ -123,7 +123,7 @@ class MarketBuild:
 
     def registered_skills(self) -> DataFrame:
         names = (self.offers.links().select("skill")
-                 .unionByName(self.surveys.matches().select("skill"))
+                 .unionByName(self.surveys.skill_names())
                  .unionByName(self.catalog.links().select("skill")))
         return register(empty_skills(self.raw.spark), names)
 

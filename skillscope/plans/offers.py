@@ -7,8 +7,10 @@ matching -> links; the runs are folded in run order into one row per offer.
 Shuffles: the hits are hash-partitioned once on the offer id.  The
 per-run first-hit aggregate, the fold over runs and the distinct
 (offer, skill) links all group on keys that contain the id, so they reuse
-that partitioning; the alias dictionary and the department dimension are
-broadcast behind a size check.
+that partitioning.  Skills are matched inside each hit row before that
+shuffle (the alias dictionary is a size-checked literal lookup), so the
+description text is read once and never shuffled; the department dimension
+is broadcast behind a size check.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from skillscope.functions import text as tx
 from skillscope.operators import matching
+from skillscope.operators.materialize import materialize
 from skillscope.operators.merge import insert_ignore, keyed_merge
 from skillscope.sources import schemas
 from skillscope.sources.raw import RawTables
@@ -96,22 +99,35 @@ def with_population(flat: DataFrame, departments: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- batches
 
-def keyed_hits(responses: DataFrame) -> DataFrame:
-    """Flat hits with a usable id, hash-partitioned on it for every later grouping."""
+def keyed_hits(responses: DataFrame, lookup: matching.AliasLookup | None = None) -> DataFrame:
+    """Flat hits with a usable id, hash-partitioned on it for every later grouping.
+
+    With an in-row alias lookup each hit is matched where it is read and its
+    ``skills`` array replaces the description, so the long text never enters
+    the shuffle.
+    """
     flat = flatten_hits(scan_hits(responses))
     usable = flat.filter(F.col("external_id").isNotNull() & (F.col("external_id") != ""))
+    if lookup is not None and lookup.inline:
+        usable = with_text_tokens(usable)
+        usable = usable.withColumn("skills", lookup.text_skills(F.col("text"), F.col("tokens"))).drop(
+            "text", "tokens", "description")
     return usable.repartition("external_id")
 
 
-def run_batches(responses: DataFrame) -> DataFrame:
+def run_batches(responses: DataFrame, lookup: matching.AliasLookup | None = None,
+                carry: list[str] | None = None) -> DataFrame:
     """Each run's batch: the first hit of every id in (keyword_rank, range_start, position) order.
 
     A min over a struct led by the order columns is a plain aggregate with a
     map-side partial step, and it is exact even when a response was landed
-    twice (identical copies give identical minima).
+    twice (identical copies give identical minima).  With an in-row alias
+    lookup every hit is matched before the shuffle and the batch carries its
+    ``skills`` array instead of the description text.  ``carry`` limits the
+    columns kept from the first hit.
     """
-    hits = keyed_hits(responses)
-    payload = [c for c in hits.columns if c not in ("run_id", "external_id", *HIT_ORDER)]
+    hits = keyed_hits(responses, lookup)
+    payload = carry or [c for c in hits.columns if c not in ("run_id", "external_id", *HIT_ORDER)]
     best = F.min(F.struct(*HIT_ORDER, *payload)).alias("first")
     agg = hits.groupBy("run_id", "external_id").agg(best)
     return agg.select("run_id", "external_id", "first.*")
@@ -161,12 +177,26 @@ def unmatched_of(batches: DataFrame, matches: DataFrame) -> DataFrame:
 class OfferBuild:
     """The offer tables of a set of responses, as lazily planned DataFrames."""
 
-    def __init__(self, responses: DataFrame, departments: DataFrame, aliases: DataFrame):
+    def __init__(self, responses: DataFrame, departments: DataFrame, aliases: DataFrame,
+                 lookup: matching.AliasLookup | None = None):
         self.responses = responses
         self.departments = departments
         self.aliases = aliases
-        self.batches = run_batches(responses)
-        self.matches = run_matches(self.batches, aliases)
+        self.lookup = lookup or matching.AliasLookup(aliases)
+        self._batches = None
+
+    @property
+    def batches(self) -> DataFrame:
+        """Each run's first hit per id, checkpointed once: every offer table reuses it."""
+        if self._batches is None:
+            self._batches = materialize(run_batches(self.responses, self.lookup))
+        return self._batches
+
+    @property
+    def matches(self) -> DataFrame:
+        if self.lookup.inline:
+            return self.batches.select("run_id", "external_id", F.explode("skills").alias("skill"))
+        return run_matches(self.batches, self.aliases)
 
     def runs(self, first: int | None = None, last: int | None = None) -> "OfferBuild":
         """The same build restricted to a range of collection runs."""
@@ -175,7 +205,7 @@ class OfferBuild:
             cond = cond & (F.col("run_id") >= first)
         if last is not None:
             cond = cond & (F.col("run_id") <= last)
-        return OfferBuild(self.responses.filter(cond), self.departments, self.aliases)
+        return OfferBuild(self.responses.filter(cond), self.departments, self.aliases, self.lookup)
 
     def batch_rows(self) -> DataFrame:
         return batch_offer_rows(self.batches, self.departments)
@@ -187,6 +217,9 @@ class OfferBuild:
         return links_of(self.matches)
 
     def unmatched(self) -> DataFrame:
+        if self.lookup.inline:
+            return self.batches.filter(F.size("skills") == 0).select(
+                "run_id", "external_id", F.coalesce("intitule", F.lit("")).alias("title"))
         return unmatched_of(self.batches, self.matches)
 
 
@@ -245,7 +278,7 @@ def offers_enrich_population(spark: SparkSession, base: str) -> DataFrame:
 
 def offers_dedup(spark: SparkSession, base: str) -> DataFrame:
     """First hit of every usable id within each run."""
-    batches = run_batches(RawTables(spark, base).offer_responses)
+    batches = run_batches(RawTables(spark, base).offer_responses, carry=["intitule"])
     return batches.select("run_id", F.col("external_id").alias("id"), *HIT_ORDER, "intitule")
 
 

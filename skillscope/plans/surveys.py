@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skillscope.functions import text as tx
 from skillscope.operators import matching
+from skillscope.operators.materialize import materialize
 from skillscope.operators.merge import replace_merge
 from skillscope.sources import schemas
 from skillscope.sources.raw import RawTables
@@ -206,6 +207,8 @@ class SurveyBuild:
         self.archive = archive_lines(rows)
         self.lines = union_years(self.archive, self.latest)
         self.tokens = explode_tokens(unpivot_cells(self.lines))
+        self._latest_stats = None
+        self._archive_stats = None
 
     def latest_tokens(self) -> DataFrame:
         """Tokens of the latest edition only, planned from its own scan."""
@@ -220,10 +223,22 @@ class SurveyBuild:
         return matched_tokens(self.tokens, self.aliases)
 
     def latest_stats(self) -> DataFrame:
-        return usage_by_respondent(matched_tokens(self.latest_tokens(), self.aliases))
+        """Per-skill respondents of the latest edition, checkpointed once (one row per skill)."""
+        if self._latest_stats is None:
+            self._latest_stats = materialize(
+                usage_by_respondent(matched_tokens(self.latest_tokens(), self.aliases)))
+        return self._latest_stats
 
     def archive_stats(self) -> DataFrame:
-        return usage_by_mention(matched_tokens(self.archive_tokens(), self.aliases))
+        """Per-skill, per-year mentions of the archive, checkpointed once."""
+        if self._archive_stats is None:
+            self._archive_stats = materialize(
+                usage_by_mention(matched_tokens(self.archive_tokens(), self.aliases)))
+        return self._archive_stats
+
+    def skill_names(self) -> DataFrame:
+        """Skills matched by any survey token: exactly the skills with a stats row."""
+        return self.latest_stats().select("skill").unionByName(self.archive_stats().select("skill"))
 
     def stats(self) -> DataFrame:
         """Latest edition first, then the archive, which wins on a shared (skill, year)."""

@@ -104,7 +104,7 @@ class Warehouse:
         build = SurveyBuild(survey_rows, aliases)
         stored = self.snap.write("survey_stats_latest_batch", build.latest_stats())
         self._merge_stats(stored)
-        self.register_skills(matched_skills(build.latest_tokens(), aliases))
+        self.register_skills(stored.select("skill"))
         self.append_rejects(rejects_of("survey_latest", F.col("column"), F.col("token"),
                                        build.unmatched_latest()))
         return stored
@@ -113,7 +113,7 @@ class Warehouse:
         build = SurveyBuild(survey_rows, aliases)
         stored = self.snap.write("survey_stats_archive_batch", build.archive_stats())
         self._merge_stats(stored)
-        self.register_skills(matched_skills(build.archive_tokens(), aliases))
+        self.register_skills(stored.select("skill"))
         self.snap.write("survey_file_profile", file_profile(build.archive))
         self.append_rejects(rejects_of("survey_archive", F.col("year"), F.col("token"),
                                        build.unmatched_archive()))
@@ -186,11 +186,6 @@ class Warehouse:
         return reduce(DataFrame.unionByName, counts)
 
 
-def matched_skills(tokens: DataFrame, aliases: DataFrame) -> DataFrame:
-    from skillscope.plans.surveys import matched_tokens
-    return matched_tokens(tokens, aliases).select("skill").distinct()
-
-
 # ---------------------------------------------------------------- queries
 
 def _fresh(spark: SparkSession) -> Warehouse:

@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Lower-casing whole offer texts is the hot path of skill matching; the
+        # JVM's Unicode case mapping is several times faster than ICU's here.
+        .config("spark.sql.icu.caseMappings.enabled", "false")
         .getOrCreate()
     )
 

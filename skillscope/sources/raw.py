@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillscope.operators.spread import spread
 from skillscope.sources import schemas
 
 
@@ -34,9 +35,13 @@ class RawTables:
         self.spark = spark
         self.base = base.rstrip("/")
 
+    # Tables whose rows carry heavy per-row work (hit arrays, survey lines, HTML).
+    SPREAD = {"offer_responses", "survey_rows", "catalog_pages", "detail_pages"}
+
     def read(self, name: str) -> DataFrame:
         path = f"{self.base}/{name}.parquet"
-        return self.spark.read.schema(self.SCHEMAS[name]).parquet(path)
+        df = self.spark.read.schema(self.SCHEMAS[name]).parquet(path)
+        return spread(df) if name in self.SPREAD else df
 
     @property
     def offer_responses(self) -> DataFrame:
