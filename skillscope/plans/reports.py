@@ -236,3 +236,28 @@ def trainings_by_skill(spark: SparkSession, base: str, pattern: str = "%sql%") -
     rows = build.trainings().join(links, "url", "inner")
     ordered = rows.orderBy(F.col("domain").asc_nulls_last(), F.col("url").asc(), F.col("skill").asc())
     return _blank_nulls(ordered).select(*schemas.TRAINING_COLUMNS, "skill")
+
+
+# ---------------------------------------------------------------- demand and supply
+
+def skill_training_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Skills that job offers ask for but no catalogued course teaches, most offers first."""
+    m = _market(spark, base)
+    cats = m.skills().select(F.col("name").alias("skill"), "category")
+    gap = m.summary().filter((F.col("job_offer_count") > 0) & (F.col("training_count") == 0))
+    return gap.join(cats, "skill", "left").select(
+        "skill", F.coalesce("category", F.lit("")).alias("category"), "job_offer_count",
+        "developer_usage_count").orderBy(F.col("job_offer_count").desc(), F.col("skill").asc())
+
+
+def skill_demand_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Offers per skill in each collection run's batch, and their share of that batch."""
+    build = _offers(spark, base)
+    per_run = build.batches.groupBy("run_id").agg(F.count(F.lit(1)).alias("run_offers"))
+    per_skill = build.matches.groupBy("run_id", "skill").agg(F.count(F.lit(1)).alias("offers"))
+    rows = per_skill.join(F.broadcast(per_run), "run_id")
+    return rows.select(
+        "run_id", "skill", F.col("offers").cast("long").alias("offers"),
+        F.col("run_offers").cast("long").alias("run_offers"),
+        F.round(F.col("offers") / F.col("run_offers"), 4).alias("share")).orderBy(
+        "run_id", F.col("offers").desc(), "skill")

@@ -181,7 +181,16 @@ OFFERS_PURGE_SQL = "WITH " + JOB_OFFERS + """
 SELECT * FROM job_offers
 WHERE published_at IS NULL OR published_at >= TIMESTAMP '2025-08-31 00:00:00' - INTERVAL 6 MONTH"""
 
+SKILL_DEMAND_BY_RUN_SQL = "WITH " + MATCHES + """,
+per_run AS (SELECT run_id, count(*) AS run_offers FROM batches GROUP BY run_id)
+SELECT m.run_id, m.skill, count(*) AS offers, p.run_offers,
+       round(count(*) / p.run_offers, 4) AS share
+FROM matches m JOIN per_run p USING (run_id)
+GROUP BY m.run_id, m.skill, p.run_offers
+ORDER BY m.run_id, offers DESC, m.skill"""
+
 STATEMENTS = {
+    "skill_demand_by_run": SKILL_DEMAND_BY_RUN_SQL,
     "offers_json_scan": OFFERS_JSON_SCAN_SQL,
     "offers_flatten": OFFERS_FLATTEN_SQL,
     "offers_dept_code": OFFERS_DEPT_CODE_SQL,

@@ -55,8 +55,9 @@ JOBS = {
     "departments_upsert": departments.departments_upsert,
     "departments_load": warehouse.departments_load,
     "alias_dictionary_scan": lookups.alias_dictionary_scan,
+    "skill_demand_by_run": reports.skill_demand_by_run,
 }
-ORDERED = {"best_paid_offers", "skills_by_salary", "offers_by_location", "market_by_department",
+ORDERED = {"skill_demand_by_run", "best_paid_offers", "skills_by_salary", "offers_by_location", "market_by_department",
            "jobs_search", "skill_yearly_trend", "departments_scan", "departments_top"}
 STATEMENTS = load_all()
 
