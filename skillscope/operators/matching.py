@@ -91,11 +91,14 @@ MAX_INLINE_PHRASES = 500
 class AliasLookup:
     """The alias dictionary as in-row expressions, when its size is proven small.
 
-    With at most ``MAX_INLINE_ALIASES`` rows the dictionary becomes one
-    literal map (one-word aliases) and one literal list (phrases), so every
-    row is matched where it is read: no join, no shuffle of the matched text,
-    and the match result travels instead of the text.  ``inline`` is False
-    for a larger dictionary; callers then use the join-based matchers above.
+    With at most ``MAX_INLINE_ALIASES`` aliases (and ``MAX_INLINE_PHRASES``
+    phrases) the one-word aliases become one literal list, intersected with
+    a text's tokens through a hash set, and every phrase becomes one
+    generated substring test.  Each row is thus matched where it is read:
+    no join, and only the few matched aliases travel on, not the text.  They
+    are mapped to canonical names afterwards by a broadcast hash join
+    (``to_skills``).  ``inline`` is False for a larger dictionary; callers
+    then use the join-based matchers above.
     """
 
     def __init__(self, aliases: DataFrame, bound: int = MAX_INLINE_ALIASES,
@@ -106,29 +109,19 @@ class AliasLookup:
         self.inline = small and few
         if not self.inline:
             return
-        pairs = [(r["alias"], r["canonical"]) for r in aliases.select("alias", "canonical").collect()]
-        words = [(a, c) for a, c in pairs if " " not in a]
-        phrases = [(a, c) for a, c in pairs if " " in a]
-        self._phrase_pairs = phrases
-        self._words = F.lit([a for a, _ in words]).cast("array<string>")
-        self._word_map = F.map_from_arrays(
-            self._words, F.lit([c for _, c in words]).cast("array<string>"))
-        self._all_map = F.map_from_arrays(
-            F.lit([a for a, _ in pairs]).cast("array<string>"),
-            F.lit([c for _, c in pairs]).cast("array<string>"))
-
-    def skill_of(self, key: Column) -> Column:
-        """Canonical name of the alias equal to ``key``, else null."""
-        return F.element_at(self._all_map, key)
-
-    def text_skills(self, text: Column, tokens: Column) -> Column:
-        """Distinct canonical names found in a text: token equality for words, substring for phrases."""
-        # A hashed intersection finds the few tokens that are aliases; only
-        # those are then looked up for their canonical names.
-        found = F.array_intersect(tokens, self._words)
-        by_word = F.transform(found, lambda t: F.element_at(self._word_map, t))
+        names = [r["alias"] for r in aliases.select("alias").collect()]
+        self._words = F.lit([a for a in names if " " not in a]).cast("array<string>")
+        self._phrases = [a for a in names if " " in a]
+
+    def text_aliases(self, text: Column, pieces: Column) -> Column:
+        """Distinct aliases found in a text: words equal to a piece, phrases contained in it."""
+        by_word = F.array_intersect(pieces, self._words)
         # One generated substring test per phrase; the text is computed once
         # per row by common-subexpression elimination.
-        hits = [F.when(text.contains(F.lit(a)), F.lit(c)) for a, c in self._phrase_pairs]
+        hits = [F.when(text.contains(F.lit(p)), F.lit(p)) for p in self._phrases]
         by_phrase = F.array_compact(F.array(*hits)) if hits else F.array().cast("array<string>")
         return F.array_distinct(F.concat(by_word, by_phrase))
+
+    def to_skills(self, found: DataFrame, alias_col: str) -> DataFrame:
+        """Replace matched aliases by their canonical names (a broadcast hash join)."""
+        return match_tokens(found, alias_col, self.aliases).drop(alias_col)

@@ -1,19 +1,22 @@
 """Cutting lineage of an intermediate result that several outputs reuse.
 
 A result used by several tables (the per-run offer batches, the parsed
-catalogue cards, the survey aggregates) is checkpointed once to the shared
-checkpoint folder; every later plan reads the checkpoint instead of
-recomputing its whole lineage, and a lost executor costs a re-read, not a
-recomputation from the raw input.
+catalogue cards, the survey aggregates) is written once as Parquet to a new
+folder under the shared checkpoint folder (``spark.checkpoint.dir``) and
+read back.  Every later plan scans that table instead of recomputing its
+lineage; a lost executor costs a re-read, not a recomputation from the raw
+input.  Unlike an RDD checkpoint this computes the result once and keeps it
+columnar, so later scans prune columns and push filters.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skillscope.session import checkpoint_root
+from skillscope.session import fresh_folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

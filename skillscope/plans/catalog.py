@@ -116,14 +116,14 @@ class CatalogBuild:
     def cards(self) -> DataFrame:
         """Parsed cards, checkpointed once so the HTML is walked a single time."""
         if self._cards is None:
-            self._cards = materialize(extract_cards(self._pages))
+            self._cards = materialize(extract_cards(self._pages), "catalog-cards")
         return self._cards
 
     @property
     def tags(self) -> DataFrame:
         """Parsed detail-page tags, checkpointed once."""
         if self._tags is None:
-            self._tags = materialize(extract_tags(self._details))
+            self._tags = materialize(extract_tags(self._details), "detail-tags")
         return self._tags
 
     @property

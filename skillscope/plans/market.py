@@ -111,15 +111,16 @@ def summary_merge(target: DataFrame, batch: DataFrame) -> DataFrame:
 class MarketBuild:
     """The whole warehouse of one landing folder, planned lazily from the raw tables."""
 
-    def __init__(self, raw: RawTables, offers: OfferBuild | None = None):
+    def __init__(self, raw: RawTables, offers: OfferBuild | None = None,
+                 surveys: SurveyBuild | None = None, catalog: CatalogBuild | None = None):
         self.raw = raw
         self.offers = offers or OfferBuild(raw.offer_responses, raw.departments, raw.skill_aliases)
-        self.surveys = SurveyBuild(raw.survey_rows, raw.skill_aliases)
-        self.catalog = CatalogBuild(raw.catalog_pages, raw.detail_pages, raw.skill_aliases)
+        self.surveys = surveys or SurveyBuild(raw.survey_rows, raw.skill_aliases)
+        self.catalog = catalog or CatalogBuild(raw.catalog_pages, raw.detail_pages, raw.skill_aliases)
 
     def restricted(self, first: int | None = None, last: int | None = None) -> "MarketBuild":
         """The same warehouse with offers of a range of collection runs only."""
-        return MarketBuild(self.raw, self.offers.runs(first, last))
+        return MarketBuild(self.raw, self.offers.runs(first, last), self.surveys, self.catalog)
 
     def registered_skills(self) -> DataFrame:
         names = (self.offers.links().select("skill")

@@ -103,15 +103,19 @@ def keyed_hits(responses: DataFrame, lookup: matching.AliasLookup | None = None)
     """Flat hits with a usable id, hash-partitioned on it for every later grouping.
 
     With an in-row alias lookup each hit is matched where it is read and its
-    ``skills`` array replaces the description, so the long text never enters
-    the shuffle.
+    ``aliases_found`` array replaces the description, so the long text never
+    enters the shuffle.
     """
     flat = flatten_hits(scan_hits(responses))
     usable = flat.filter(F.col("external_id").isNotNull() & (F.col("external_id") != ""))
     if lookup is not None and lookup.inline:
-        usable = with_text_tokens(usable)
-        usable = usable.withColumn("skills", lookup.text_skills(F.col("text"), F.col("tokens"))).drop(
-            "text", "tokens", "description")
+        text = F.lower(F.concat(F.col("title"), F.lit(" "), F.col("description")))
+        usable = usable.withColumn("text", text)
+        # The hashed intersection with the alias words ignores repeats and
+        # empty pieces, so the raw split is enough here.
+        pieces = F.split(F.col("text"), tx.TOKEN_SPLIT, -1)
+        usable = usable.withColumn("aliases_found", lookup.text_aliases(F.col("text"), pieces)).drop(
+            "text", "description")
     return usable.repartition("external_id")
 
 
@@ -123,7 +127,7 @@ def run_batches(responses: DataFrame, lookup: matching.AliasLookup | None = None
     map-side partial step, and it is exact even when a response was landed
     twice (identical copies give identical minima).  With an in-row alias
     lookup every hit is matched before the shuffle and the batch carries its
-    ``skills`` array instead of the description text.  ``carry`` limits the
+    ``aliases_found`` array instead of the description text.  ``carry`` limits the
     columns kept from the first hit.
     """
     hits = keyed_hits(responses, lookup)
@@ -189,13 +193,14 @@ class OfferBuild:
     def batches(self) -> DataFrame:
         """Each run's first hit per id, checkpointed once: every offer table reuses it."""
         if self._batches is None:
-            self._batches = materialize(run_batches(self.responses, self.lookup))
+            self._batches = materialize(run_batches(self.responses, self.lookup), "offer-batches")
         return self._batches
 
     @property
     def matches(self) -> DataFrame:
         if self.lookup.inline:
-            return self.batches.select("run_id", "external_id", F.explode("skills").alias("skill"))
+            found = self.batches.select("run_id", "external_id", F.explode("aliases_found").alias("_found"))
+            return self.lookup.to_skills(found, "_found").distinct()
         return run_matches(self.batches, self.aliases)
 
     def runs(self, first: int | None = None, last: int | None = None) -> "OfferBuild":
@@ -218,7 +223,7 @@ class OfferBuild:
 
     def unmatched(self) -> DataFrame:
         if self.lookup.inline:
-            return self.batches.filter(F.size("skills") == 0).select(
+            return self.batches.filter(F.size("aliases_found") == 0).select(
                 "run_id", "external_id", F.coalesce("intitule", F.lit("")).alias("title"))
         return unmatched_of(self.batches, self.matches)
 

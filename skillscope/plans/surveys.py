@@ -226,14 +226,14 @@ class SurveyBuild:
         """Per-skill respondents of the latest edition, checkpointed once (one row per skill)."""
         if self._latest_stats is None:
             self._latest_stats = materialize(
-                usage_by_respondent(matched_tokens(self.latest_tokens(), self.aliases)))
+                usage_by_respondent(matched_tokens(self.latest_tokens(), self.aliases)), "survey-latest")
         return self._latest_stats
 
     def archive_stats(self) -> DataFrame:
         """Per-skill, per-year mentions of the archive, checkpointed once."""
         if self._archive_stats is None:
             self._archive_stats = materialize(
-                usage_by_mention(matched_tokens(self.archive_tokens(), self.aliases)))
+                usage_by_mention(matched_tokens(self.archive_tokens(), self.aliases)), "survey-archive")
         return self._archive_stats
 
     def skill_names(self) -> DataFrame:

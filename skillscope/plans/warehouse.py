@@ -141,10 +141,14 @@ class Warehouse:
 
     def purge_offers(self, as_of: dt.datetime) -> tuple[int, DataFrame]:
         """Delete offers published before ``as_of`` minus six months and cascade to their links."""
-        from skillscope.plans.quality import purge_split
+        from skillscope.plans.quality import purge_cutoff, purge_split
         offers = self.table("job_offers")
         doomed, kept = purge_split(offers, as_of)
         n = doomed.count()
+        # The count is recorded before anything is deleted.
+        self.snap.append("purge_log", self.spark.range(1).select(
+            F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("as_of"),
+            purge_cutoff(as_of).alias("cutoff"), F.lit(n).cast("long").alias("deleted")))
         kept = self.write("job_offers", kept)
         self.write("job_offer_skills",
                    self.table("job_offer_skills").join(kept.select("external_id"), "external_id", "left_semi"))

@@ -88,7 +88,9 @@ def read_survey_csv_files(spark: SparkSession, paths: list[str], source_names: l
     frames = []
     for path, name in zip(paths, source_names):
         df = (spark.read.option("header", "true").option("multiLine", "true")
-              .option("escape", '"').option("inferSchema", "false").csv(path))
+              .option("escape", '"').option("inferSchema", "false")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .csv(path))
         keep = [c for c in schemas.SURVEY_COLUMNS if c in df.columns and c != "source_file"]
         frames.append(df.select(F.lit(name).alias("source_file"), *keep))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -99,7 +101,7 @@ def read_survey_csv_files(spark: SparkSession, paths: list[str], source_names: l
 
 def read_html_files(spark: SparkSession, path: str, key_column: str) -> DataFrame:
     """Saved HTML files as ``(key, fetched_at, html)``; the key is the file's relative name."""
-    df = spark.read.option("wholetext", "true").text(path)
+    df = spark.read.text(path, wholetext=True)
     return df.select(
         F.col("_metadata.file_name").alias(key_column),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
@@ -108,6 +110,6 @@ def read_html_files(spark: SparkSession, path: str, key_column: str) -> DataFram
 
 def read_alias_json(spark: SparkSession, path: str) -> DataFrame:
     """An alias dictionary stored as one flat JSON object ``{alias: canonical}``."""
-    text = spark.read.option("wholetext", "true").text(path)
+    text = spark.read.text(path, wholetext=True)
     pairs = text.select(F.explode(F.from_json("value", "map<string,string>")).alias("alias", "canonical"))
     return pairs.select("alias", "canonical")
