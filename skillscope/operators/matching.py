@@ -24,9 +24,9 @@ def row_count_at_most(df: DataFrame, bound: int) -> tuple[bool, int]:
     return n <= bound, n
 
 
-def bounded_broadcast(df: DataFrame, bound: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, bound: int | None = None) -> DataFrame:
     """Mark a lookup for broadcast when its size is proven small, else leave it to the planner."""
-    small, _ = row_count_at_most(df, bound)
+    small, _ = row_count_at_most(df, MAX_BROADCAST_ROWS if bound is None else bound)
     return F.broadcast(df) if small else df
 
 
@@ -56,7 +56,7 @@ def _phrase_hits(docs: DataFrame, keys: list[str], text_col: str, phrases: DataF
     phrase list above the broadcast bound is cut into bounded slices.
     """
     small, n = row_count_at_most(phrases, MAX_BROADCAST_ROWS)
-    slices = 1 if small else math.ceil(n / MAX_BROADCAST_ROWS) * 2
+    slices = 1 if small else math.ceil(n / max(MAX_BROADCAST_ROWS, 1)) * 2
     left = docs.select(*keys, F.col(text_col).alias("_text"))
     parts = []
     for i in range(slices):
@@ -101,17 +101,19 @@ class AliasLookup:
     then use the join-based matchers above.
     """
 
-    def __init__(self, aliases: DataFrame, bound: int = MAX_INLINE_ALIASES,
-                 phrase_bound: int = MAX_INLINE_PHRASES):
+    def __init__(self, aliases: DataFrame, bound: int | None = None,
+                 phrase_bound: int | None = None):
+        bound = MAX_INLINE_ALIASES if bound is None else bound
+        phrase_bound = MAX_INLINE_PHRASES if phrase_bound is None else phrase_bound
         self.aliases = aliases
-        small, _ = row_count_at_most(aliases, bound)
-        few, _ = row_count_at_most(phrase_aliases(aliases), phrase_bound)
-        self.inline = small and few
+        # One bounded read decides and, when small, gives the alias list.
+        names = [r["alias"] for r in aliases.select("alias").limit(bound + 1).collect()]
+        phrases = [a for a in names if " " in a]
+        self.inline = len(names) <= bound and len(phrases) <= phrase_bound
         if not self.inline:
             return
-        names = [r["alias"] for r in aliases.select("alias").collect()]
         self._words = F.lit([a for a in names if " " not in a]).cast("array<string>")
-        self._phrases = [a for a in names if " " in a]
+        self._phrases = phrases
 
     def text_aliases(self, text: Column, pieces: Column) -> Column:
         """Distinct aliases found in a text: words equal to a piece, phrases contained in it."""

@@ -16,6 +16,7 @@ def lookup_mode(request, monkeypatch):
     """Run each test with in-row matching and with the join-based fallback."""
     if request.param == "join":
         monkeypatch.setattr(matching, "MAX_INLINE_ALIASES", 0)
+        monkeypatch.setattr(matching, "MAX_BROADCAST_ROWS", 1)
     return request.param
 
 
@@ -129,3 +130,8 @@ def test_every_offer_is_linked_or_unmatched(spark, sf001):
     unmatched = build_.unmatched().select("run_id", "external_id")
     assert batches.count() == linked.count() + unmatched.count()
     assert linked.join(unmatched, ["run_id", "external_id"]).count() == 0
+
+
+def test_fallback_mode_really_uses_joins(spark, lookup_mode):
+    lookup = matching.AliasLookup(b.aliases(spark))
+    assert lookup.inline is (lookup_mode == "inline")

@@ -12,10 +12,11 @@ LATEST = "latest/devsurvey_2025_public.csv"
 ARCHIVE = "archive/devsurvey_2023_public.csv"
 
 
-@pytest.fixture(params=["inline", "join"])
+@pytest.fixture(params=["broadcast", "shuffle"])
 def lookup_mode(request, monkeypatch):
-    if request.param == "join":
-        monkeypatch.setattr(matching, "MAX_INLINE_ALIASES", 0)
+    """Run each test with the dictionary broadcast and with it joined by a shuffle."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(matching, "MAX_BROADCAST_ROWS", 0)
     return request.param
 
 
