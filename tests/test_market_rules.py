@@ -1,4 +1,7 @@
-"""Skills table and summary rules: registration, categories, top department, euros."""
+"""Skills table and summary rules: registration, categories, top department, euros.
+
+The small tables built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

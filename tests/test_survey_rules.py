@@ -1,4 +1,7 @@
-"""Survey rules: the two aggregations, tokens per edition, unknown tokens, file profile."""
+"""Survey rules: the two aggregations, tokens per edition, unknown tokens, file profile.
+
+The survey lines built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
