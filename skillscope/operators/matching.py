@@ -125,5 +125,12 @@ class AliasLookup:
         return F.array_distinct(F.concat(by_word, by_phrase))
 
     def to_skills(self, found: DataFrame, alias_col: str) -> DataFrame:
-        """Replace matched aliases by their canonical names (a broadcast hash join)."""
-        return match_tokens(found, alias_col, self.aliases).drop(alias_col)
+        """Replace matched aliases by their canonical names (a broadcast hash join).
+
+        The bounded read in the constructor already proved the dictionary
+        small, so it is broadcast without counting it again.
+        """
+        lookup = F.broadcast(self.aliases.select(F.col("alias").alias("_alias"),
+                                                 F.col("canonical").alias("skill")))
+        joined = found.join(lookup, F.col(alias_col) == F.col("_alias"), "inner")
+        return joined.drop("_alias", alias_col)
