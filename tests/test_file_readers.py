@@ -64,3 +64,17 @@ def test_alias_json_read_back(spark, sf0001):
     path.write_text(json.dumps({p["alias"]: p["canonical"] for p in pairs}, ensure_ascii=False, indent=2))
     back = readers.read_alias_json(spark, str(path))
     assert sorted(tuple(r) for r in back.collect()) == sorted((p["alias"], p["canonical"]) for p in pairs)
+
+
+def test_csv_quoting_survives(spark):
+    # A made-up two-line survey file with a quoted newline, doubled quotes and a missing column.
+    folder = Path(tempfile.mkdtemp(prefix="csvq-", dir="/tmp"))
+    (folder / "f.csv").write_text(
+        'ResponseId,LanguageHaveWorkedWith,ConvertedCompYearly\n'
+        '1,"Python;SQL",100\n'
+        '2,"C ""sharp"";Go\nstill line two", NA \n', encoding="utf-8")
+    rows = readers.read_survey_csv_files(spark, [str(folder / "f.csv")], ["archive/x_2024.csv"]).collect()
+    got = {r["ResponseId"]: (r["LanguageHaveWorkedWith"], r["ConvertedCompYearly"], r["ToolsTechHaveWorkedWith"])
+           for r in rows}
+    assert got == {"1": ("Python;SQL", "100", None),
+                   "2": ('C "sharp";Go\nstill line two', " NA ", None)}

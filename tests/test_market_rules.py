@@ -71,3 +71,16 @@ def test_summary_merge_replaces_whole_rows(spark):
 def test_department_stats_ignore_nulls_and_keep_zero(spark):
     (row,) = stats(b.departments(spark)).collect()
     assert tuple(row) == (4, 3_919_412, 1_306_471.0, 2_119_412, 0)
+
+
+def test_department_order_puts_unknown_population_first(spark):
+    from skillscope.plans.departments import by_population
+    got = [r["dep"] for r in by_population(b.departments(spark)).collect()]
+    assert got == ["2A", "75", "69", "23"]
+
+
+def test_offers_per_million_example(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(50, 2_119_412)], "n bigint, pop int")
+    (row,) = df.select(F.round(F.col("n") * F.lit(1_000_000) / F.col("pop"), 1).alias("r")).collect()
+    assert row["r"] == 23.6
