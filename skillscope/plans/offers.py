@@ -4,13 +4,13 @@ Flow: responses -> one row per hit (posexplode, keeping run, keyword rank and
 array position) -> flat offer rows -> first hit per (run, id) -> text
 matching -> links; the runs are folded in run order into one row per offer.
 
-Shuffles: the hits are hash-partitioned once on the offer id.  The
-per-run first-hit aggregate, the fold over runs and the distinct
-(offer, skill) links all group on keys that contain the id, so they reuse
-that partitioning.  Skills are matched inside each hit row before that
-shuffle (the alias dictionary is a size-checked literal lookup), so the
-description text is read once and never shuffled; the department dimension
-is broadcast behind a size check.
+Shuffles: the hits are hash-partitioned once on the offer id for the
+per-run first-hit aggregate.  Skills are matched inside each hit row before
+that shuffle (the alias dictionary is a size-checked literal lookup), so the
+description text is read once and never shuffled.  The batches (one small
+row per run and id) are written once and reused by the fold over runs, the
+links and the unmatched list, which regroup those small rows on the id; the
+department dimension is broadcast behind a size check.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def with_population(flat: DataFrame, departments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- batches
 
 def keyed_hits(responses: DataFrame, lookup: matching.AliasLookup | None = None) -> DataFrame:
-    """Flat hits with a usable id, hash-partitioned on it for every later grouping.
+    """Flat hits with a usable id, hash-partitioned on it for the first-hit aggregate.
 
     With an in-row alias lookup each hit is matched where it is read and its
     ``aliases_found`` array replaces the description, so the long text never
