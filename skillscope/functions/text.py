@@ -31,12 +31,6 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, rf"^[{WS_CLASS}]+|[{WS_CLASS}]+$", "")
 
 
-def strip_chars(c: Column, chars: str) -> Column:
-    """Remove the given characters from both ends (Python ``str.strip(chars)``)."""
-    cls = "".join(f"\\x{{{ord(ch):x}}}" for ch in chars)
-    return F.regexp_replace(c, f"^[{cls}]+|[{cls}]+$", "")
-
-
 def tokenize(text: Column) -> Column:
     """Distinct non-empty tokens of an already lower-cased text, sorted by code point."""
     pieces = F.split(text, TOKEN_SPLIT, -1)
