@@ -261,3 +261,21 @@ def skill_demand_by_run(spark: SparkSession, base: str) -> DataFrame:
         F.col("run_offers").cast("long").alias("run_offers"),
         F.round(F.col("offers") / F.col("run_offers"), 4).alias("share")).orderBy(
         "run_id", F.col("offers").desc(), "skill")
+
+
+def skill_salary_by_department(spark: SparkSession, base: str, min_offers: int = 3) -> DataFrame:
+    """Mean offer-salary midpoint per skill and department, for groups with 3+ salaried offers.
+
+    Pay periods are mixed as stored, as in the per-skill salary report.
+    """
+    build = _offers(spark, base)
+    paid = build.job_offers().filter(
+        F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull() & F.col("dept_code").isNotNull())
+    rows = build.links().join(paid.select("external_id", "dept_code", "salary_min", "salary_max"), "external_id")
+    agg = rows.groupBy("skill", "dept_code").agg(
+        F.count(F.lit(1)).alias("nb_offres"),
+        F.sum(F.col("salary_min").cast("long") + F.col("salary_max").cast("long")).alias("_sum2"))
+    kept = agg.filter(F.col("nb_offres") >= min_offers).select(
+        "skill", "dept_code", F.col("nb_offres").cast("long").alias("nb_offres"),
+        F.round(F.col("_sum2") / (F.col("nb_offres") * 2), 0).alias("salaire_moyen_eur"))
+    return kept.orderBy("skill", F.col("salaire_moyen_eur").desc(), "dept_code")

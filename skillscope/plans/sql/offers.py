@@ -189,8 +189,17 @@ FROM matches m JOIN per_run p USING (run_id)
 GROUP BY m.run_id, m.skill, p.run_offers
 ORDER BY m.run_id, offers DESC, m.skill"""
 
+SKILL_SALARY_BY_DEPARTMENT_SQL = "WITH " + MATCHES + "," + _fold() + ",\njob_offers AS (" + JOB_OFFER_SELECT + """)
+SELECT l.skill, o.dept_code, count(*) AS nb_offres,
+       round(sum(CAST(o.salary_min AS BIGINT) + o.salary_max) / (2.0 * count(*)), 0) AS salaire_moyen_eur
+FROM links l JOIN job_offers o USING (external_id)
+WHERE o.salary_min IS NOT NULL AND o.salary_max IS NOT NULL AND o.dept_code IS NOT NULL
+GROUP BY l.skill, o.dept_code HAVING count(*) >= 3
+ORDER BY l.skill, salaire_moyen_eur DESC, o.dept_code"""
+
 STATEMENTS = {
     "skill_demand_by_run": SKILL_DEMAND_BY_RUN_SQL,
+    "skill_salary_by_department": SKILL_SALARY_BY_DEPARTMENT_SQL,
     "offers_json_scan": OFFERS_JSON_SCAN_SQL,
     "offers_flatten": OFFERS_FLATTEN_SQL,
     "offers_dept_code": OFFERS_DEPT_CODE_SQL,

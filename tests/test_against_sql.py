@@ -56,8 +56,9 @@ JOBS = {
     "departments_load": warehouse.departments_load,
     "alias_dictionary_scan": lookups.alias_dictionary_scan,
     "skill_demand_by_run": reports.skill_demand_by_run,
+    "skill_salary_by_department": reports.skill_salary_by_department,
 }
-ORDERED = {"skill_demand_by_run", "best_paid_offers", "skills_by_salary", "offers_by_location", "market_by_department",
+ORDERED = {"skill_demand_by_run", "skill_salary_by_department", "best_paid_offers", "skills_by_salary", "offers_by_location", "market_by_department",
            "jobs_search", "skill_yearly_trend", "departments_scan", "departments_top"}
 STATEMENTS = load_all()
 
