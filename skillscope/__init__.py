@@ -7,4 +7,11 @@ which skills are in demand, how they pay, where the jobs are and where to learn
 them.  Every step is a DataFrame transformation planned by Catalyst.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python steps travel to the workers with their code, so that a cluster needs no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
