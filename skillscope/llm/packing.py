@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 2048
-OPEN_SEQUENCES = 1024
+OPEN_SEQUENCES = 16_384
 END_ID = 0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -25,18 +26,25 @@ LONGEST_SENTENCE = 16
 # A sentence ends after its stop, at a line break, or before a capitalised word: a passage
 # pasted into running text begins like that.
 BOUNDARY = re.compile(r"(?<=[.!?])\s+|\s*\n\s*|\s+(?=[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ])")
-PIECE = re.compile(rf"\s*(?:\S+\s*){{1,{LONGEST_SENTENCE}}}")
+WORD = re.compile(r"\S+\s*")
 
 
 def sentences(text: str) -> list[tuple[int, int, int]]:
-    """(start, end, words) of the text's sentences; longer ones are cut every 16 words."""
+    """(start, end, words) of the text's sentences.
+
+    One of over 16 words is cut behind every word that a checksum picks (one
+    in eight), so that its copies are cut alike even where their starts differ.
+    """
     found, start = [], 0
     for end, after in [*((m.start(), m.end()) for m in BOUNDARY.finditer(text)), (len(text), len(text))]:
         words = len(text[start:end].split())
         if words > LONGEST_SENTENCE:
-            for piece in PIECE.finditer(text, start, end):
-                found.append((piece.start(), piece.end(), min(words, LONGEST_SENTENCE)))
-                words -= LONGEST_SENTENCE
+            words = 0
+            for word in WORD.finditer(text, start, end):
+                words += 1
+                if crc32(word[0].strip().lower().encode()) % 8 == 0 or word.end() == end:
+                    found.append((start, word.end(), words))
+                    start, words = word.end(), 0
         elif words:
             found.append((start, end, words))
         start = after
