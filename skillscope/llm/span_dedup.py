@@ -33,7 +33,8 @@ def sentences(text: str) -> list[tuple[int, int, int]]:
     """(start, end, words) of the text's sentences.
 
     One of over 16 words is cut behind every word that a checksum picks (one
-    in eight), so that its copies are cut alike even where their starts differ.
+    in eight), so that its copies are cut alike even where their starts
+    differ, and after 16 words at the latest.
     """
     found, start = [], 0
     for end, after in [*((m.start(), m.end()) for m in BOUNDARY.finditer(text)), (len(text), len(text))]:
@@ -42,7 +43,7 @@ def sentences(text: str) -> list[tuple[int, int, int]]:
             words = 0
             for word in WORD.finditer(text, start, end):
                 words += 1
-                if crc32(word[0].strip().lower().encode()) % 8 == 0 or word.end() == end:
+                if crc32(word[0].strip().lower().encode()) % 8 == 0 or word.end() == end or words == LONGEST_SENTENCE:
                     found.append((start, word.end(), words))
                     start, words = word.end(), 0
         elif words:
@@ -52,7 +53,12 @@ def sentences(text: str) -> list[tuple[int, int, int]]:
 
 
 def runs(counts: list[int], size: int = RUN_SENTENCES, least: int = RUN_WORDS) -> list[tuple[int, int]]:
-    """(first, end) of the shortest runs from and up to each sentence with enough sentences and words."""
+    """(first, end) of runs of sentences that have enough sentences and words.
+
+    The shortest run from each sentence on, and the shortest up to each
+    sentence at which none of those ends: wherever a repeated passage starts
+    and ends, runs reach both of its ends.
+    """
     sums = [0]
     for n in counts:
         sums.append(sums[-1] + n)
@@ -64,10 +70,11 @@ def runs(counts: list[int], size: int = RUN_SENTENCES, least: int = RUN_WORDS) -
         if end > len(counts):
             break
         found.add((i, end))
+    ends = {end for _, end in found}
     for j in range(size, len(counts) + 1):
         while first + 1 <= j - size and sums[j] - sums[first + 1] >= least:
             first += 1
-        if sums[j] - sums[first] >= least:
+        if j not in ends and sums[j] - sums[first] >= least:
             found.add((first, j))
     return sorted(found)
 
@@ -107,8 +114,11 @@ def _remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, own in zip(texts, spans, strict=True):
         text = text or ""
+        if own is None:
+            rows.append((0, [], text))
+            continue
         parts = sentences(text)
-        gone = sorted({i for s in (own if own is not None else ()) for i in range(s["first"], s["end"])})
+        gone = sorted({i for s in own for i in range(s["first"], s["end"])})
         kept, cuts, at = [], [], 0
         for i in gone:
             start, end = parts[i][0], parts[i + 1][0] if i + 1 < len(parts) else len(text)
@@ -119,28 +129,28 @@ def _remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         for c in cuts:
             kept.append(text[at:c["start"]])
             at = c["end"]
-        rows.append((len(parts), len(gone), cuts, "".join(kept) + text[at:]))
-    return pd.DataFrame(rows, columns=["n_sentences", "n_removed", "removed", "text"])
+        rows.append((len(gone), cuts, "".join(kept) + text[at:]))
+    return pd.DataFrame(rows, columns=["n_removed", "removed", "text"])
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove sentences that lie in a repeat of an earlier run of sentences.
 
     A run has at least three sentences and ten words.  Its first occurrence, by
-    id, then place, stays.  One row per document: id_col, n_sentences,
-    n_removed, removed (array of start and end in code points) and the
+    id, then place, stays.  One row per document: id_col, n_removed
+    (sentences), removed (array of start and end in code points) and the
     remaining text.  Repeats within a document count too.  Null texts come
     back empty.  Ids must be integers, unique and not null.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     spans = materialize(rows.mapInArrow(_hash_rows, "doc long, first int, end int, hash long, check int"), "runs")
-    repeated = (spans.groupBy("hash", "check").agg(F.min(F.struct("doc", "first")).alias("lead"), F.count("*").alias("n"))
-                .filter("n > 1").select("hash", "check", "lead"))
+    repeated = materialize(spans.groupBy("hash", "check").agg(F.min(F.struct("doc", "first")).alias("lead"), F.count("*").alias("n"))
+                           .filter("n > 1").select("hash", "check", "lead"), "repeated")
     later = (spans.join(repeated, ["hash", "check"]).filter("doc <> lead.doc or first <> lead.first")
              .groupBy("doc").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
     removed = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     cut = F.pandas_udf(_remove, T.StructType([
-        T.StructField("n_sentences", T.LongType()), T.StructField("n_removed", T.LongType()),
+        T.StructField("n_removed", T.LongType()),
         T.StructField("removed", removed), T.StructField("text", T.StringType())]))
     return (rows.join(later, "doc", "left").select(F.col("doc").alias(id_col), cut("text", "spans").alias("cut"))
-            .select(id_col, "cut.n_sentences", "cut.n_removed", "cut.removed", F.col("cut.text").alias(text_col)))
+            .select(id_col, "cut.n_removed", "cut.removed", F.col("cut.text").alias(text_col)))
