@@ -117,7 +117,7 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         own = lines if lower is None else lines.filter(F.col("doc") > int(lower))
         runs.add(own if upper is None else own.filter(F.col("doc") <= int(upper)))
         upper = lower
-    keepers = runs.known().join(common, KEY, "left_semi")
+    keepers = materialize(runs.known().join(common, KEY, "left_semi"), "keepers")
     drops = (lines.join(keepers, KEY).filter("doc <> keeper")
              .groupBy(F.col("doc").alias("_line_doc")).agg(F.collect_list(F.struct(*KEY)).alias("_line_drops")))
     cut = F.pandas_udf(_strip_lines, T.StructType([T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType()), T.StructField("text", T.StringType())]))

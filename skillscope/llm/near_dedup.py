@@ -172,8 +172,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.min("id").alias("id"), F.first("n_grams").alias("n"), F.first("keys").alias("keys")), "classes")
 
     members = classes.select("id", "n", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("lead"))
-    shared = materialize(members.join(shared.filter("size > 1").select("key", "lead"), "key"), "buckets")
+    # Written first, so that Spark can split the rows of a very common key in the join.
+    leads = materialize(members.groupBy("key").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("lead"))
+                        .filter("size > 1").select("key", "lead"), "leads")
+    shared = materialize(members.join(leads, "key"), "buckets")
     fits = lambda x, y: F.least(x, y) >= F.lit(threshold) * F.greatest(x, y)
     pairs = materialize(shared.filter("id <> lead.id").filter(fits(F.col("n"), F.col("lead.n")))
                         .select(F.col("id").alias("a"), F.col("lead.id").alias("b")).distinct(), "pairs")

@@ -85,9 +85,10 @@ def scan_secrets(docs: DataFrame, owner_col: str = "source", id_col: str = "doc_
     found = materialize(rows.mapInArrow(_scan, f"id {kind}, owner string, spans array<struct<start:long,kind:int,end:long,value:long,check:long>>"), "candidates")
     spans = found.filter(F.size("spans") > 0).select("id", "owner", F.explode("spans").alias("s")).select("id", "owner", "s.*")
     # Two steps, each pre-aggregated, count owners and repositories without gathering a value's rows.
-    held = (spans.groupBy("value", "check", "owner", "id").agg(F.lit(1).alias("one"))
-            .groupBy("value", "check", "owner").agg(F.count("*").alias("n"))
-            .groupBy("value", "check").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")))
+    held = materialize(
+        spans.groupBy("value", "check", "owner", "id").agg(F.count("*"))
+        .groupBy("value", "check", "owner").agg(F.count("*").alias("n"))
+        .groupBy("value", "check").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")), "held")
     live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     judged = (spans.join(held, ["value", "check"]).withColumn("live", live)
               .filter((F.col("kind") < KINDS.index("opaque")) | F.col("live"))

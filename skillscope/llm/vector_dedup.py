@@ -134,7 +134,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
     keyed = materialize(keyed, "vectors")
     classes = materialize(keyed.groupBy("a", "b").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bin").alias("bin")), "classes")
-    tiles = classes.groupBy("bin").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
+    tiles = materialize(classes.groupBy("bin").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles")), "tiles")
     dealt = (classes.join(keyed.select("id", "vector"), "id").join(tiles, "bin")
              .select("bin", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), "id", "copies", "vector"))
     packed = materialize(dealt.groupBy("bin", "tile").applyInPandas(_tile, f"bin long, tile long, {PACKED}"), "tiles")
