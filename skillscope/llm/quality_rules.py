@@ -195,7 +195,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     chosen = (labels.filter(F.col("quality").isin(0, 1)).select(F.col(id_col).alias("id"), (1 - F.col("quality")).cast("int").alias("bad"))
               .orderBy(F.xxhash64("id"), "id").limit(sample_rows))
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    sample = materialize(with_statistics(sample).drop("text").filter(~failed), "statistics")
+    # Filtered after it is written: a filter on statistics would move ahead of the join and cover all documents.
+    sample = materialize(with_statistics(sample).drop("text"), "statistics").filter(~failed)
     rules = learn_decision_list(sample.coalesce(1))
     return (with_statistics(docs, text_col).withColumn("base_failed", failed).withColumn("rule", verdict(rules))
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
