@@ -7,9 +7,10 @@ any sketch are candidates; a candidate pair is linked when the aligned
 shingles are at least ``threshold`` of all shingles of the two texts.
 
 Large groups are handled without listing their pairs: equal texts become one
-text first, each text is then aligned with the first text of its buckets, and
-only pairs whose texts are still in different groups after that are aligned
-one by one.  No candidate is ever dropped.
+text first, one text of each bucket is then aligned with the others, and only
+pairs whose texts are still in different groups after that, and may be similar
+by what is known of them, are aligned one by one.  No link between groups is
+ever lost.
 """
 
 from __future__ import annotations
@@ -61,24 +62,23 @@ def order_sketches(grams: np.ndarray, count: int = SKETCHES, kept: int = KEPT_MI
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
-    """Ordered overlap of two shingle sequences: aligned / (len a + len b - aligned).
+    """The ordered overlap of two shingle sequences: aligned / (len a + len b - aligned).
 
     Exact whenever it reaches ``threshold``: an alignment that good cannot
     leave the diagonal by more than the shingles it may miss, so only matches
     inside that band are looked at.  Below the threshold it may come out lower.
     """
-    need = threshold / (1 + threshold) * (len(a) + len(b))
-    if not len(a) or not len(b) or min(len(a), len(b)) < need - 1e-9:
-        return 0.0
+    total = len(a) + len(b)
+    need = threshold / (1 + threshold) * total
     if len(a) == len(b) and (a == b).all():
         return 1.0
-    band = max(len(a), len(b)) - need + 1
     order = np.argsort(b, kind="stable")
     ranked = b[order]
     low, high = np.searchsorted(ranked, a, "left"), np.searchsorted(ranked, a, "right")
     hits = high - low
     if np.count_nonzero(hits) < need - 1e-9:
         return 0.0
+    band = max(len(a), len(b)) - need + 1
     # Longest strictly rising run of matched places: each shingle of a offers its places in b,
     # latest first, so that it is used once at most.
     tails: list[int] = []
@@ -94,7 +94,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
                 tails.append(p)
             else:
                 tails[at] = p
-    return len(tails) / (len(a) + len(b) - len(tails))
+    return len(tails) / (total - len(tails))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,25 +132,74 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           pa.binary())], ["id", "words"])
 
 
-def _aligner(threshold: float):
+def rarest_first(a: np.ndarray, lead: np.ndarray, threshold: float) -> np.ndarray:
+    """The shingles of ``a`` by which a similar text can be found, those that ``lead`` lacks first.
+
+    Two texts that share ``threshold`` of their shingles share one of these,
+    in any order that is the same for both.
+    """
+    label = lambda x: mix(x + occurrence_labels(x).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    own = label(a)
+    order = np.lexsort((own, np.isin(own, label(lead))))
+    return own[order[:len(a) - int(np.ceil(threshold * len(a) - 1e-9)) + 1]]
+
+
+def _aligner(threshold: float, with_marks: bool):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = lambda words: shingles(np.frombuffer(words, np.uint32).astype(np.uint64), SHINGLE_WORDS)
         for batch in batches:
-            found, known, last = [], None, None
+            linked, marks, known, last = [], [], None, None
             for i in range(batch.num_rows):
                 if (b := batch.column(1)[i].as_py()) != last:
                     known, last = grams(batch.column(3)[i].as_py()), b
-                found.append(aligned_similarity(grams(batch.column(2)[i].as_py()), known, threshold) >= threshold)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(found, pa.bool_()))
+                own = grams(batch.column(2)[i].as_py())
+                linked.append(aligned_similarity(own, known, threshold) >= threshold)
+                marks.append(rarest_first(own, known, threshold).view(np.int64) if with_marks else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(marks, pa.list_(pa.int64()))],
+                ["a", "b", "linked", "marks"])
     return align
 
 
-def _linked(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose texts align at the threshold."""
+def _aligned(pairs: DataFrame, words: DataFrame, threshold: float, with_marks: bool = False) -> DataFrame:
+    """The pairs (a, b) with whether they are linked and, if asked for, the marks of a beside b."""
     return (pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
             .join(words.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b")
             .select("a", "b", "words_a", "words_b")
-            .mapInArrow(_aligner(threshold), "a long, b long"))
+            .mapInArrow(_aligner(threshold, with_marks), "a long, b long, linked boolean, marks array<long>"))
+
+
+def _link_buckets(shared: DataFrame, words: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) and groups (id, component_id) of the texts in shared buckets (key, id, n).
+
+    First every text is aligned with its bucket's lead, the smallest id, which
+    the buckets of one group of copies have in common.  Texts of one lead that
+    are still in different groups may be linked without it.  Such a pair has
+    nearly all shingles in common, so it shares one of the few that come first
+    in an order that puts what the lead lacks in front.  Only pairs that meet
+    there, with enough shingles behind that place, are aligned.
+    """
+    leads = materialize(shared.groupBy("key").agg(F.min("id").alias("lead")), "leads")
+    first = shared.join(leads, "key").filter("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
+    first = materialize(_aligned(materialize(first, "pairs"), words, threshold, with_marks=True), "aligned")
+    links = first.filter("linked").select("a", "b")
+    groups = materialize(connected_components(links), "groups")
+
+    texts = shared.select("id", "n").distinct().join(groups, "id", "left").select(
+        "id", "n", F.coalesce("component_id", "id").alias("g"))
+    texts = materialize(texts, "texts")
+    led = (first.select(F.col("a").alias("id"), F.col("b").alias("lead"), "marks").join(texts, "id"))
+    open_leads = materialize(led.groupBy("lead").agg(F.min("g").alias("g"), F.max("g").alias("h"))
+                             .filter("g <> h").select("lead"), "open")
+    marks = materialize(led.join(open_leads, "lead").join(texts.select(F.col("id").alias("lead"), F.col("g").alias("lead_g")), "lead")
+                        .select("lead", "id", "n", "g", (F.col("g") != F.col("lead_g")).alias("apart"), F.posexplode("marks").alias("at", "mark")), "marks")
+    x, y = marks.filter("apart").alias("x"), marks.alias("y")
+    rest = x.join(y, ["lead", "mark"]).filter("x.g <> y.g and (x.id > y.id or not y.apart)").filter(
+        F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+        >= threshold / (1 + threshold) * (F.col("x.n") + F.col("y.n")) - 1e-6)
+    rest = materialize(rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct(), "pairs")
+    links = links.unionByName(materialize(_aligned(rest, words, threshold).filter("linked").select("a", "b"), "links"))
+    return links, connected_components(links)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -159,7 +208,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     ``class_id`` is the smallest id with the same words, ``group_id`` the
     smallest id reachable over links, ``n_links`` the number of other texts
-    (classes) found linked to this one directly, and ``kept`` marks the group's one document
+    (classes) found linked to this one directly (pairs already in one group
+    are not aligned again), and ``kept`` marks the group's one document
     that stays (the one whose id is ``group_id``).  Words are separated by
     ASCII white space and compared without ASCII case.  Null, empty and blank
     texts belong to no group and are kept.  Rows repeated with the same id and
@@ -173,28 +223,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     members = classes.select("id", "n", F.explode(F.array_distinct("keys")).alias("key"))
     # Written first, so that Spark can split the rows of a very common key in the join.
-    leads = materialize(members.groupBy("key").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("lead"))
-                        .filter("size > 1").select("key", "lead"), "leads")
-    shared = materialize(members.join(leads, "key"), "buckets")
-    fits = lambda x, y: F.least(x, y) >= F.lit(threshold) * F.greatest(x, y)
-    pairs = materialize(shared.filter("id <> lead.id").filter(fits(F.col("n"), F.col("lead.n")))
-                        .select(F.col("id").alias("a"), F.col("lead.id").alias("b")).distinct(), "pairs")
-    wanted = shared.select("id").distinct()
-    words = materialize(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    common = materialize(members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key"), "keys")
+    shared = materialize(members.join(common, "key"), "buckets")
+    # The shuffle is asked for at every size: what may be broadcast depends on the corpus.
+    words = materialize(docs.join(shared.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
                         .select("id", "text").mapInArrow(_word_rows, "id long, words binary"), "words")
-    links = materialize(_linked(pairs, words, threshold), "links")
-    groups = connected_components(links)
-
-    # What is left: texts of one bucket that are in different groups, where one is not in the group of the first text.
-    placed = shared.join(groups, "id", "left").withColumn("g", F.coalesce("component_id", "id")).select("key", "id", "n", "lead", "g")
-    lead_group = placed.filter("id = lead.id").select("key", F.col("g").alias("lead_g"))
-    placed = materialize(placed.join(lead_group, "key").select("key", "id", "n", "g", F.col("lead.id").alias("lead"), (F.col("g") != F.col("lead_g")).alias("apart")), "placed")
-    rest = placed.filter("apart").alias("x").join(placed.alias("y"), "key").where(
-        "x.g <> y.g and y.id <> x.lead and (x.id > y.id or not y.apart)").filter(fits(F.col("x.n"), F.col("y.n")))
-    rest = materialize(rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
-                       .distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(materialize(_linked(rest, words, threshold), "links"))
-    groups = connected_components(links)
+    links, groups = _link_buckets(shared, words, threshold)
     degree = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links")))
     classes = materialize(classes.select("text_a", "text_b", F.col("id").alias("class_id"))
                           .join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
