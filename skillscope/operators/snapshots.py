@@ -27,6 +27,10 @@ class Snapshots:
         p = self._Path(path)
         return p.getFileSystem(self._conf), p
 
+    def is_folder(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
     def versions(self, table: str) -> list[int]:
         """Committed version numbers of a table, ascending."""
         fs, p = self._fs(f"{self.root}/{table}")

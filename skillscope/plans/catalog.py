@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +28,6 @@ ALLOWED_DOMAINS = ["Data", "Développement", "Systèmes & Réseaux", "Cybersécu
 DEFAULT_BASE_URL = "https://cours.example.org"
 PROVIDER = "OpenClassrooms"
 
-# The page walkers are shipped to the Python workers with the task itself, so
-# executors need no installed copy of this package to parse pages.
-cloudpickle.register_pickle_by_value(h)
-
 CARD_SCHEMA = ("page_key string, card_pos int, href string, domain string, title string, "
                "level string, duration_text string")
 TAG_SCHEMA = "slug string, tag_pos int, tag string"

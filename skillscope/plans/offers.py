@@ -100,7 +100,7 @@ def with_population(flat: DataFrame, departments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- batches
 
 def keyed_hits(responses: DataFrame, lookup: matching.AliasLookup | None = None) -> DataFrame:
-    """Flat hits with a usable id, hash-partitioned on it for the first-hit aggregate.
+    """Flat hits with a usable id.
 
     With an in-row alias lookup each hit is matched where it is read and its
     ``aliases_found`` array replaces the description, so the long text never
@@ -116,7 +116,7 @@ def keyed_hits(responses: DataFrame, lookup: matching.AliasLookup | None = None)
         pieces = F.split(F.col("text"), tx.TOKEN_SPLIT, -1)
         usable = usable.withColumn("aliases_found", lookup.text_aliases(F.col("text"), pieces)).drop(
             "text", "description")
-    return usable.repartition("external_id")
+    return usable
 
 
 def run_batches(responses: DataFrame, lookup: matching.AliasLookup | None = None,
@@ -137,6 +137,20 @@ def run_batches(responses: DataFrame, lookup: matching.AliasLookup | None = None
     return agg.select("run_id", "external_id", "first.*")
 
 
+def merge_first_hits(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """First hits per (run, id) of stored and new batches together.
+
+    A minimum does not depend on the order of delivery, so replaying a run or
+    a response, early or late, changes nothing.
+    """
+    if stored is None:
+        return batch
+    both = stored.unionByName(batch, allowMissingColumns=True)
+    rest = [c for c in both.columns if c not in ("run_id", "external_id", *HIT_ORDER)]
+    best = F.min(F.struct(*HIT_ORDER, *rest)).alias("first")
+    return both.groupBy("run_id", "external_id").agg(best).select("run_id", "external_id", "first.*")
+
+
 def batch_offer_rows(batches: DataFrame, departments: DataFrame) -> DataFrame:
     """Warehouse columns for each (run, id) batch row."""
     rows = with_population(with_salary_bounds(with_dept_code(batches)), departments)
@@ -189,6 +203,12 @@ class OfferBuild:
         self.lookup = lookup or matching.AliasLookup(aliases)
         self._batches = None
 
+    def over(self, batches: DataFrame) -> OfferBuild:
+        """The same build over stored first hits instead of its own responses."""
+        build = OfferBuild(self.responses, self.departments, self.aliases, self.lookup)
+        build._batches = batches
+        return build
+
     @property
     def batches(self) -> DataFrame:
         """Each run's first hit per id, checkpointed once: every offer table reuses it."""

@@ -16,12 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillscope.operators.merge import insert_ignore, keyed_merge, replace_merge
+from skillscope.operators.merge import insert_ignore, replace_merge
 from skillscope.operators.snapshots import Snapshots
 from skillscope.plans import departments as dep_plans
 from skillscope.plans import market
 from skillscope.plans.catalog import CatalogBuild, trainings_merge
-from skillscope.plans.offers import OfferBuild
+from skillscope.plans.offers import OfferBuild, merge_first_hits
 from skillscope.plans.surveys import SurveyBuild, file_profile
 from skillscope.session import fresh_folder
 from skillscope.sources import schemas
@@ -84,12 +84,15 @@ class Warehouse:
 
     def load_offers(self, responses: DataFrame, departments: DataFrame,
                     aliases: DataFrame) -> DataFrame:
-        """Merge every run of the responses, in run order, into job_offers and its links."""
+        """Merge every run of the responses, in run order, into job_offers and its links.
+
+        The first hits of all runs are kept, and job_offers is the fold over
+        them, so an old run loaded again does not undo a later one.
+        """
         build = OfferBuild(responses, departments, aliases)
-        incoming = build.job_offers()
-        merged = keyed_merge(self.table("job_offers"), incoming, ["external_id"],
-                             schemas.JOB_OFFER_UPDATED, schemas.JOB_OFFER_COLUMNS)
-        offers = self.write("job_offers", merged)
+        stored = self.snap.read("first_hits") if self.snap.exists("first_hits") else None
+        hits = self.snap.write("first_hits", merge_first_hits(stored, build.batches))
+        offers = self.write("job_offers", build.over(hits).job_offers())
         links = self.write("job_offer_skills",
                            insert_ignore(self.table("job_offer_skills"), build.links()))
         self.register_skills(links)

@@ -37,8 +37,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when it is unset
-    (local runs and tests) a fresh folder is created and registered.
+    The cluster names it in ``spark.checkpoint.dir``.  A local session without
+    that setting gets a fresh folder; on a cluster its absence is an error,
+    because a folder of one machine is invisible to the others.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="skillscope-ckpt-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")

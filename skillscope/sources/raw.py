@@ -100,10 +100,10 @@ def read_survey_csv_files(spark: SparkSession, paths: list[str], source_names: l
 
 
 def read_html_files(spark: SparkSession, path: str, key_column: str) -> DataFrame:
-    """Saved HTML files as ``(key, fetched_at, html)``; the key is the file's relative name."""
+    """Saved HTML files as ``(key, fetched_at, html)``; the key is the file's name without .html."""
     df = spark.read.text(path, wholetext=True)
     return df.select(
-        F.col("_metadata.file_name").alias(key_column),
+        F.regexp_replace("_metadata.file_name", r"\.html$", "").alias(key_column),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.col("value").alias("html"))
 

@@ -1,20 +1,12 @@
 """Streaming ingestion of job-search responses into job_offers and job_offer_skills.
 
 Responses are read with Structured Streaming and each micro-batch is merged
-into a small set of state tables with ``foreachBatch``:
-
-* ``offer_state``: one row per offer id holding the first hit of its
-  earliest run (it fixes company, location, code, contract, source and
-  date) and the first hit of its latest run (it sets title, population and
-  salary bounds).  Both are a min / max over structs led by the run and hit
-  order, so merging is associative, order-free and idempotent: a response
-  delivered twice, or a micro-batch replayed after a restart, changes
-  nothing.
-* ``open_run_firsts``: the first hit per id of the newest run seen so far.
-  Runs arrive in run order, so once a later run shows up the older one is
-  complete and its skill links are final; they move to ``closed_links``.
-  Links of the still-open run are recomputed from its current first hits
-  on every batch, so a better hit arriving later replaces them.
+into one state table with ``foreachBatch``:
+
+* ``first_hits`` holds the first hit of every offer id in every run, with the
+  aliases found in its text.  It is a minimum over the hit order, so merging
+  does not depend on the order of delivery: a response delivered twice or late,
+  or a micro-batch replayed after a restart, changes nothing.
 
 After each batch ``job_offers`` and ``job_offer_skills`` are rewritten from
 the state as new snapshots.  Progress (source offsets) lives in the
@@ -24,29 +16,15 @@ checkpoint folder, so a stopped stream resumes where it left off.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skillscope.operators.merge import insert_ignore
+from skillscope.operators import matching
 from skillscope.operators.snapshots import Snapshots
 from skillscope.plans import offers as op
 from skillscope.session import fresh_folder
 from skillscope.sources import schemas
 from skillscope.sources.raw import RawTables
 
-FIXED = [c for c in schemas.JOB_OFFER_COLUMNS
-         if c not in schemas.JOB_OFFER_UPDATED and c != "external_id"]
-STATE_SCHEMA = (
-    "external_id string, "
-    "earliest struct<run_id:int,keyword_rank:int,range_start:int,position:int,"
-    "company:string,location:string,dept_code:string,contract_type:string,source:string,"
-    "published_at:timestamp_ntz>, "
-    "latest struct<run_id:int,neg_rank:int,neg_start:int,neg_pos:int,title:string,"
-    "dept_population:int,salary_min:int,salary_max:int>")
-FIRSTS_SCHEMA = ("run_id int, external_id string, first struct<keyword_rank:int,range_start:int,"
-                 "position:int,title:string,description:string,intitule:string>")
-
-
 class OfferStreamState:
     """State tables of the offer stream under one shared folder."""
 
@@ -55,19 +33,11 @@ class OfferStreamState:
         self.snap = Snapshots(spark, root)
         self.departments = departments
         self.aliases = aliases
+        self.lookup = matching.AliasLookup(aliases)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.snap.read_or(name, self.spark.createDataFrame([], schema))
 
-    def offer_state(self) -> DataFrame:
-        return self._table("offer_state", STATE_SCHEMA)
-
-    def open_firsts(self) -> DataFrame:
-        return self._table("open_run_firsts", FIRSTS_SCHEMA)
-
-    def closed_links(self) -> DataFrame:
-        return self._table("closed_links", "external_id string, skill string")
-
     def job_offers(self) -> DataFrame:
         return self._table("job_offers", ", ".join(
             f"{c} {t}" for c, t in zip(schemas.JOB_OFFER_COLUMNS, [
@@ -80,42 +50,12 @@ class OfferStreamState:
     # ------------------------------------------------------------ one micro-batch
 
     def merge_batch(self, responses: DataFrame) -> None:
-        hits = op.keyed_hits(responses)
-        rows = op.with_population(op.with_salary_bounds(op.with_dept_code(hits)), self.departments)
-        batch_state = rows.groupBy("external_id").agg(
-            F.min(F.struct("run_id", *op.HIT_ORDER, *FIXED)).alias("earliest"),
-            F.max(F.struct("run_id", (-F.col("keyword_rank")).alias("neg_rank"),
-                           (-F.col("range_start")).alias("neg_start"),
-                           (-F.col("position")).alias("neg_pos"),
-                           *schemas.JOB_OFFER_UPDATED)).alias("latest"))
-        batch_firsts = hits.groupBy("run_id", "external_id").agg(
-            F.min(F.struct(*op.HIT_ORDER, "title", "description", "intitule")).alias("first"))
-
-        stored_firsts = self.open_firsts()
-        firsts = stored_firsts.unionByName(batch_firsts).groupBy("run_id", "external_id").agg(
-            F.min("first").alias("first"))
-        newest = firsts.agg(F.max("run_id")).first()[0]
-        if newest is None:
-            return
-        closing = firsts.filter(F.col("run_id") < newest)
-        still_open = firsts.filter(F.col("run_id") == newest)
-
-        closed = self.snap.write("closed_links", insert_ignore(
-            self.closed_links(), self._links_of(closing)))
-        opened = self.snap.write("open_run_firsts", still_open)
-
-        state = self.offer_state().unionByName(batch_state).groupBy("external_id").agg(
-            F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
-        state = self.snap.write("offer_state", state)
-
-        offers = state.select("external_id", *[F.col(f"earliest.{c}").alias(c) for c in FIXED],
-                              *[F.col(f"latest.{c}").alias(c) for c in schemas.JOB_OFFER_UPDATED])
-        self.snap.write("job_offers", offers.select(*schemas.JOB_OFFER_COLUMNS))
-        self.snap.write("job_offer_skills", insert_ignore(closed, self._links_of(opened)))
-
-    def _links_of(self, firsts: DataFrame) -> DataFrame:
-        batches = firsts.select("run_id", "external_id", "first.*")
-        return op.links_of(op.run_matches(batches, self.aliases))
+        build = op.OfferBuild(responses, self.departments, self.aliases, self.lookup)
+        stored = self.snap.read("first_hits") if self.snap.exists("first_hits") else None
+        hits = self.snap.write("first_hits", op.merge_first_hits(stored, build.batches))
+        merged = build.over(hits)
+        self.snap.write("job_offers", merged.job_offers())
+        self.snap.write("job_offer_skills", merged.links())
 
 
 def start_offer_stream(spark: SparkSession, landing_folder: str, state: OfferStreamState,
@@ -137,7 +77,10 @@ def offers_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     raw = RawTables(spark, base)
     root = fresh_folder(spark, "offer-stream")
     state = OfferStreamState(spark, f"{root}/tables", raw.departments, raw.skill_aliases)
-    query = start_offer_stream(spark, raw.base, state, f"{root}/checkpoint",
-                               file_pattern="offer_responses.parquet")
+    # The table is one file or a folder of part files; a stream reads folders.
+    table = f"{raw.base}/offer_responses.parquet"
+    folder = state.snap.is_folder(table)
+    query = start_offer_stream(spark, table if folder else raw.base, state, f"{root}/checkpoint",
+                               file_pattern=None if folder else "offer_responses.parquet")
     query.awaitTermination()
     return state.job_offers()

@@ -55,7 +55,7 @@ def test_html_files_read_as_whole_text(spark, sf0001):
     for p in pages:
         Path(folder, p["page_key"].replace("/", "_")).write_text(p["html"], encoding="utf-8")
     back = {r["page_key"]: r["html"] for r in readers.read_html_files(spark, str(folder), "page_key").collect()}
-    assert back == {p["page_key"].replace("/", "_"): p["html"] for p in pages}
+    assert back == {p["page_key"].replace("/", "_").removesuffix(".html"): p["html"] for p in pages}
 
 
 def test_alias_json_read_back(spark, sf0001):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from skillscope.plans.offers import OfferBuild
 from skillscope.sources.raw import RawTables
-from skillscope.streaming.offers_stream import OfferStreamState, start_offer_stream
+from skillscope.streaming.offers_stream import OfferStreamState, offers_stream_ingest, start_offer_stream
 
 
 def land(responses, folder, run_id, part, condition):
@@ -48,3 +48,23 @@ def test_stream_equals_batch_load_across_restart(spark, sf001):
     batch = OfferBuild(responses, raw.departments, raw.skill_aliases)
     assert_same_rows(spark_rows(state.job_offers()), spark_rows(batch.job_offers()))
     assert_same_rows(spark_rows(state.job_offer_skills()), spark_rows(batch.links()))
+
+
+def test_a_folder_of_part_files_gives_the_batch_load(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    raw = RawTables(spark, sf0001)
+    raw.offer_responses.repartition(3).write.parquet(f"{base}/offer_responses.parquet")
+    for name in ("departments", "skill_aliases"):
+        raw.read(name).write.parquet(f"{base}/{name}.parquet")
+    batch = OfferBuild(raw.offer_responses, raw.departments, raw.skill_aliases)
+    assert_same_rows(spark_rows(offers_stream_ingest(spark, base)), spark_rows(batch.job_offers()))
+
+
+def test_a_response_of_a_closed_run_delivered_again_changes_nothing(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    state = OfferStreamState(spark, tempfile.mkdtemp(prefix="stream-", dir="/tmp"), raw.departments, raw.skill_aliases)
+    state.merge_batch(raw.offer_responses)
+    before = spark_rows(state.job_offers()), spark_rows(state.job_offer_skills())
+    state.merge_batch(raw.offer_responses.filter("run_id = 1 and keyword_rank > 0"))
+    assert_same_rows(spark_rows(state.job_offers()), before[0])
+    assert_same_rows(spark_rows(state.job_offer_skills()), before[1])

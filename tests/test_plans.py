@@ -67,7 +67,8 @@ def test_offer_text_is_not_shuffled(spark, sf0001):
     build = offers.OfferBuild(raw.offer_responses, raw.departments, raw.skill_aliases)
     assert build.lookup.inline
     inputs = exchange_inputs(plan_text(offers.run_batches(raw.offer_responses, build.lookup)))
-    assert inputs and any("aliases_found" in line for line in inputs)
+    # The aliases found travel inside the partial minimum of each run's first hits.
+    assert any("external_id" in line and "min#" in line for line in inputs)
     assert not any("description" in line for line in inputs)
 
 

@@ -62,3 +62,15 @@ def test_purge_cascades_to_links(spark, sf0001):
     n, kept = wh.purge_offers(dt.datetime(2025, 8, 31))
     assert n > 0 and kept.count() == before - n
     assert wh.table("job_offer_skills").join(kept, "external_id", "left_anti").count() == 0
+
+
+def test_replaying_an_old_run_changes_nothing(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    load = lambda run: wh.load_offers(raw.offer_responses.filter(f"run_id = {run}"), raw.departments, raw.skill_aliases)
+    for run in (1, 2):
+        load(run)
+    before = spark_rows(wh.table("job_offers")), spark_rows(wh.table("job_offer_skills"))
+    load(1)
+    assert_same_rows(spark_rows(wh.table("job_offers")), before[0])
+    assert_same_rows(spark_rows(wh.table("job_offer_skills")), before[1])
