@@ -103,7 +103,7 @@ def covers(rule: tuple[Condition, ...], stats: str = "_stats") -> Column:
 
 def _limits(rows: DataFrame) -> dict[str, list[float]]:
     """Candidate thresholds: quantiles of each feature over both kinds of documents."""
-    steps = [i / BINS for i in range(1, BINS)]
+    steps = [i / BINS for i in range(BINS + 1)]
     found: dict[str, set[float]] = {f: set() for f in FEATURES}
     for row in rows.groupBy("bad").agg(*(F.percentile_approx(f"_stats.{f}", steps).alias(f) for f in FEATURES)).collect():
         for f in FEATURES:
