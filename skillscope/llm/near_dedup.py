@@ -169,25 +169,25 @@ def _aligned(pairs: DataFrame, words: DataFrame, threshold: float, with_marks: b
             .mapInArrow(_aligner(threshold, with_marks), "a long, b long, linked boolean, marks array<long>"))
 
 
-def _link_buckets(shared: DataFrame, words: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b) and groups (id, component_id) of the texts in shared buckets (key, id, n).
+def _link_buckets(texts: DataFrame, words: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) and groups (id, component_id) of texts (id, n, keys, reach) with shared buckets.
 
-    First every text is aligned with its bucket's lead, the smallest id, which
-    the buckets of one group of copies have in common.  Texts of one lead that
+    First every text is aligned with its bucket's lead, the text that meets
+    most others over all its buckets.  Among many variants of one text that is
+    the variant nearest to all others, so most are linked through it.  Texts of one lead that
     are still in different groups may be linked without it.  Such a pair has
     nearly all shingles in common, so it shares one of the few that come first
     in an order that puts what the lead lacks in front.  Only pairs that meet
     there, with enough shingles behind that place, are aligned.
     """
-    leads = materialize(shared.groupBy("key").agg(F.min("id").alias("lead")), "leads")
+    shared = texts.select("id", "reach", F.explode("keys").alias("key"))
+    leads = materialize(shared.groupBy("key").agg(F.min(F.struct(-F.col("reach"), "id"))["id"].alias("lead")), "leads")
     first = shared.join(leads, "key").filter("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
     first = materialize(_aligned(materialize(first, "pairs"), words, threshold, with_marks=True), "aligned")
     links = first.filter("linked").select("a", "b")
     groups = materialize(connected_components(links), "groups")
 
-    texts = shared.select("id", "n").distinct().join(groups, "id", "left").select(
-        "id", "n", F.coalesce("component_id", "id").alias("g"))
-    texts = materialize(texts, "texts")
+    texts = materialize(texts.join(groups, "id", "left").select("id", "n", F.coalesce("component_id", "id").alias("g")), "texts")
     led = (first.select(F.col("a").alias("id"), F.col("b").alias("lead"), "marks").join(texts, "id"))
     open_leads = materialize(led.groupBy("lead").agg(F.min("g").alias("g"), F.max("g").alias("h"))
                              .filter("g <> h").select("lead"), "open")
@@ -223,10 +223,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     members = classes.select("id", "n", F.explode(F.array_distinct("keys")).alias("key"))
     # Written first, so that Spark can split the rows of a very common key in the join.
-    common = materialize(members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key"), "keys")
-    shared = materialize(members.join(common, "key"), "buckets")
+    common = materialize(members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), "keys")
+    shared = materialize(members.join(common, "key").groupBy("id", "n").agg(
+        F.collect_list("key").alias("keys"), F.sum("size").alias("reach")), "buckets")
     # The shuffle is asked for at every size: what may be broadcast depends on the corpus.
-    words = materialize(docs.join(shared.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    words = materialize(docs.join(shared.select("id").hint("merge"), "id", "left_semi").dropDuplicates(["id"])
                         .select("id", "text").mapInArrow(_word_rows, "id long, words binary"), "words")
     links, groups = _link_buckets(shared, words, threshold)
     degree = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links")))
