@@ -132,32 +132,37 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           pa.binary())], ["id", "words"])
 
 
-def rarest_first(a: np.ndarray, lead: np.ndarray, threshold: float) -> np.ndarray:
+def rarest_first(a: np.ndarray, lead: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
     """The shingles of ``a`` by which a similar text can be found, those that ``lead`` lacks first.
 
     Two texts that share ``threshold`` of their shingles share one of these,
-    in any order that is the same for both.
+    in any order that is the same for both.  Also returns how many shingles of
+    ``a`` the lead lacks.
     """
     label = lambda x: mix(x + occurrence_labels(x).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
     own = label(a)
-    order = np.lexsort((own, np.isin(own, label(lead))))
-    return own[order[:len(a) - int(np.ceil(threshold * len(a) - 1e-9)) + 1]]
+    led = np.isin(own, label(lead))
+    order = np.lexsort((own, led))
+    return own[order[:len(a) - int(np.ceil(threshold * len(a) - 1e-9)) + 1]], int(np.count_nonzero(~led))
 
 
 def _aligner(threshold: float, with_marks: bool):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = lambda words: shingles(np.frombuffer(words, np.uint32).astype(np.uint64), SHINGLE_WORDS)
         for batch in batches:
-            linked, marks, known, last = [], [], None, None
+            linked, marks, news, known, last = [], [], [], None, None
             for i in range(batch.num_rows):
                 if (b := batch.column(1)[i].as_py()) != last:
                     known, last = grams(batch.column(3)[i].as_py()), b
                 own = grams(batch.column(2)[i].as_py())
                 linked.append(aligned_similarity(own, known, threshold) >= threshold)
-                marks.append(rarest_first(own, known, threshold).view(np.int64) if with_marks else None)
+                found, new = rarest_first(own, known, threshold) if with_marks else (None, None)
+                marks.append(found.view(np.int64) if with_marks else None)
+                news.append(new)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(marks, pa.list_(pa.int64()))],
-                ["a", "b", "linked", "marks"])
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()),
+                 pa.array(marks, pa.list_(pa.int64())), pa.array(news, pa.int64())],
+                ["a", "b", "linked", "marks", "new"])
     return align
 
 
@@ -166,7 +171,7 @@ def _aligned(pairs: DataFrame, words: DataFrame, threshold: float, with_marks: b
     return (pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
             .join(words.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b")
             .select("a", "b", "words_a", "words_b")
-            .mapInArrow(_aligner(threshold, with_marks), "a long, b long, linked boolean, marks array<long>"))
+            .mapInArrow(_aligner(threshold, with_marks), "a long, b long, linked boolean, marks array<long>, new long"))
 
 
 def _link_buckets(texts: DataFrame, words: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -178,7 +183,8 @@ def _link_buckets(texts: DataFrame, words: DataFrame, threshold: float) -> tuple
     are still in different groups may be linked without it.  Such a pair has
     nearly all shingles in common, so it shares one of the few that come first
     in an order that puts what the lead lacks in front.  Only pairs that meet
-    there, with enough shingles behind that place, are aligned.
+    there are aligned, if enough shingles are left from that place on: what the
+    lead lacks can only match what it lacks, and the rest only the rest.
     """
     shared = texts.select("id", "reach", F.explode("keys").alias("key"))
     leads = materialize(shared.groupBy("key").agg(F.min(F.struct(-F.col("reach"), "id"))["id"].alias("lead")), "leads")
@@ -188,14 +194,16 @@ def _link_buckets(texts: DataFrame, words: DataFrame, threshold: float) -> tuple
     groups = materialize(connected_components(links), "groups")
 
     texts = materialize(texts.join(groups, "id", "left").select("id", "n", F.coalesce("component_id", "id").alias("g")), "texts")
-    led = (first.select(F.col("a").alias("id"), F.col("b").alias("lead"), "marks").join(texts, "id"))
+    led = (first.select(F.col("a").alias("id"), F.col("b").alias("lead"), "marks", "new").join(texts, "id"))
     open_leads = materialize(led.groupBy("lead").agg(F.min("g").alias("g"), F.max("g").alias("h"))
                              .filter("g <> h").select("lead"), "open")
     marks = materialize(led.join(open_leads, "lead").join(texts.select(F.col("id").alias("lead"), F.col("g").alias("lead_g")), "lead")
-                        .select("lead", "id", "n", "g", (F.col("g") != F.col("lead_g")).alias("apart"), F.posexplode("marks").alias("at", "mark")), "marks")
+                        .select("lead", "id", "n", "g", "new", (F.col("g") != F.col("lead_g")).alias("apart"), F.posexplode("marks").alias("at", "mark"))
+                        .select("lead", "id", "n", "g", "apart", "mark", F.greatest(F.col("new") - F.col("at"), F.lit(0)).alias("new_left"),
+                                (F.col("n") - F.greatest("new", "at")).alias("led_left")), "marks")
     x, y = marks.filter("apart").alias("x"), marks.alias("y")
     rest = x.join(y, ["lead", "mark"]).filter("x.g <> y.g and (x.id > y.id or not y.apart)").filter(
-        F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+        F.least("x.new_left", "y.new_left") + F.least("x.led_left", "y.led_left")
         >= threshold / (1 + threshold) * (F.col("x.n") + F.col("y.n")) - 1e-6)
     rest = materialize(rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct(), "pairs")
     links = links.unionByName(materialize(_aligned(rest, words, threshold).filter("linked").select("a", "b"), "links"))

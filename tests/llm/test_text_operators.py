@@ -77,6 +77,30 @@ def test_near_duplicates_keep_one_of_each_group(spark, texts):
     assert near_dedup.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_variants_of_one_text_are_grouped_as_by_aligning_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 10**6, 150)
+    texts = []
+    for i in range(70):
+        own = base.copy()
+        for at in rng.choice(150, int(rng.integers(1, 9)), replace=False):
+            own[at] = rng.integers(0, 40) if i % 2 else rng.integers(0, 10**6)
+        texts.append(own)
+        if i % 7 == 0:  # a neighbour that few others are near to
+            texts.append(np.concatenate([own[:140], rng.integers(0, 10**6, 12)]))
+    grams = [near_dedup.shingles(t.astype(np.uint64), 5) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_dedup.aligned_similarity(grams[i], grams[j], 0.8) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    docs = spark.createDataFrame([(i, " ".join(map(str, t))) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["group_id"] for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_common_lines_stay_in_the_last_document(spark, texts):
     common, rare = "A line that many documents share, word for word, again", "A line that only four documents share in this corpus"
     own = [(t or "") + "\n" + (f"  {common} \n" if i < 6 else "") + (rare if i < 4 else "") for i, t in enumerate(texts)]
