@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillscope.operators import matching
+from skillscope.operators.materialize import materialize
 from skillscope.operators.merge import insert_new_keys, replace_merge
 from skillscope.plans.catalog import CatalogBuild
 from skillscope.plans.offers import OfferBuild
@@ -42,7 +43,7 @@ def categorize(skills: DataFrame, rules: DataFrame) -> DataFrame:
     """The category of the highest-ordered rule naming the skill exactly; others keep theirs."""
     last = rules.groupBy("name").agg(F.max_by("category", "rule_order").alias("_rule_category"))
     joined = skills.join(matching.bounded_broadcast(last), "name", "left")
-    return joined.select("name", F.coalesce("_rule_category", "category").alias("category"))
+    return joined.withColumn("category", F.coalesce("_rule_category", "category")).select(*skills.columns)
 
 
 def usd_to_eur(usd, rate: float = USD_TO_EUR):
@@ -117,6 +118,7 @@ class MarketBuild:
         self.offers = offers or OfferBuild(raw.offer_responses, raw.departments, raw.skill_aliases)
         self.surveys = surveys or SurveyBuild(raw.survey_rows, raw.skill_aliases)
         self.catalog = catalog or CatalogBuild(raw.catalog_pages, raw.detail_pages, raw.skill_aliases)
+        self._skills = None
 
     def restricted(self, first: int | None = None, last: int | None = None) -> "MarketBuild":
         """The same warehouse with offers of a range of collection runs only."""
@@ -129,7 +131,10 @@ class MarketBuild:
         return register(empty_skills(self.raw.spark), names)
 
     def skills(self) -> DataFrame:
-        return categorize(self.registered_skills(), self.raw.category_rules)
+        """The categorized skills, written once: reports join them several times."""
+        if self._skills is None:
+            self._skills = materialize(categorize(self.registered_skills(), self.raw.category_rules), "skills")
+        return self._skills
 
     def summary(self) -> DataFrame:
         return summary(self.skills(), self.offers.job_offers(), self.offers.links(),

@@ -33,46 +33,60 @@ HIT_ORDER = ["keyword_rank", "range_start", "position"]
 
 # ---------------------------------------------------------------- scan
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Read a response landed twice (same response_id, identical rows) once."""
-    return responses.dropDuplicates(["response_id"])
+# Offer fields of a hit and where they stand in the response.
+HIT_FIELDS = {
+    "id": "id", "intitule": "intitule", "description": "description", "typeContrat": "typeContrat",
+    "dateCreation": "dateCreation", "entreprise_nom": "entreprise.nom",
+    "lieu_libelle": "lieuTravail.libelle", "lieu_commune": "lieuTravail.commune",
+    "salaire_libelle": "salaire.libelle",
+}
+WITHOUT_TEXT = tuple(f for f in HIT_FIELDS if f != "description")
 
 
-def scan_hits(responses: DataFrame) -> DataFrame:
-    """One row per element of ``resultats``; a null or empty array gives no rows."""
+def scan_hits(responses: DataFrame, fields: tuple[str, ...] = tuple(HIT_FIELDS)) -> DataFrame:
+    """One row per element of ``resultats``; a null or empty array gives no rows.
+
+    Only the named fields are read.  They are picked before the array is
+    exploded, because Spark cannot drop unused fields of an exploded struct.
+    """
+    picked = F.arrays_zip(*(F.col(f"resultats.{HIT_FIELDS[f]}") for f in fields))
+    hits = picked.cast(f"array<struct<{','.join(f'{f}:string' for f in fields)}>>")
     exploded = responses.select(
         "response_id", "run_id", "keyword", "keyword_rank", "range_start",
-        F.posexplode("resultats").alias("position", "hit"))
-    h = F.col("hit")
+        F.posexplode(hits).alias("position", "hit"))
     return exploded.select(
         "response_id", "run_id", "keyword", "keyword_rank", "range_start",
-        F.col("position").cast("int").alias("position"),
-        h["id"].alias("id"), h["intitule"].alias("intitule"),
-        h["description"].alias("description"), h["typeContrat"].alias("typeContrat"),
-        h["dateCreation"].alias("dateCreation"),
-        h["entreprise"]["nom"].alias("entreprise_nom"),
-        h["lieuTravail"]["libelle"].alias("lieu_libelle"),
-        h["lieuTravail"]["commune"].alias("lieu_commune"),
-        h["salaire"]["libelle"].alias("salaire_libelle"))
+        F.col("position").cast("int").alias("position"), *(f"hit.{f}" for f in fields))
+
+
+def distinct_hits(responses: DataFrame, fields: tuple[str, ...] = tuple(HIT_FIELDS)) -> DataFrame:
+    """The hits of every response, a response landed twice (identical rows) counted once."""
+    return scan_hits(responses, fields).dropDuplicates(["response_id", "position"])
 
 
 # ---------------------------------------------------------------- per-hit columns
 
 def flatten_hits(hits: DataFrame) -> DataFrame:
-    """Offer columns of each hit; run metadata is kept for the first-occurrence rules."""
+    """Offer columns of each hit; run metadata is kept for the first-occurrence rules.
+
+    A column whose field was not scanned is left out.
+    """
+    offer = {
+        "external_id": ("id", F.col("id")),
+        "title": ("intitule", F.coalesce("intitule", F.lit(""))),
+        "description": ("description", F.coalesce("description", F.lit(""))),
+        "company": ("entreprise_nom", F.col("entreprise_nom")),
+        "location": ("lieu_libelle", F.col("lieu_libelle")),
+        "commune": ("lieu_commune", F.col("lieu_commune")),
+        "salary_label": ("salaire_libelle", F.col("salaire_libelle")),
+        "contract_type": ("typeContrat", F.col("typeContrat")),
+        "source": (None, F.lit(SOURCE_NAME)),
+        "published_at": ("dateCreation", tx.iso_local_timestamp(F.col("dateCreation"))),
+        "intitule": ("intitule", F.col("intitule")),
+    }
     return hits.select(
         "response_id", "position", "run_id", "keyword_rank", "range_start",
-        F.col("id").alias("external_id"),
-        F.coalesce("intitule", F.lit("")).alias("title"),
-        F.coalesce("description", F.lit("")).alias("description"),
-        F.col("entreprise_nom").alias("company"),
-        F.col("lieu_libelle").alias("location"),
-        F.col("lieu_commune").alias("commune"),
-        F.col("salaire_libelle").alias("salary_label"),
-        F.col("typeContrat").alias("contract_type"),
-        F.lit(SOURCE_NAME).alias("source"),
-        tx.iso_local_timestamp(F.col("dateCreation")).alias("published_at"),
-        F.col("intitule"))
+        *(column.alias(name) for name, (field, column) in offer.items() if field is None or field in hits.columns))
 
 
 def with_dept_code(flat: DataFrame) -> DataFrame:
@@ -99,14 +113,15 @@ def with_population(flat: DataFrame, departments: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- batches
 
-def keyed_hits(responses: DataFrame, lookup: matching.AliasLookup | None = None) -> DataFrame:
+def keyed_hits(responses: DataFrame, lookup: matching.AliasLookup | None = None,
+               fields: tuple[str, ...] = tuple(HIT_FIELDS)) -> DataFrame:
     """Flat hits with a usable id.
 
     With an in-row alias lookup each hit is matched where it is read and its
     ``aliases_found`` array replaces the description, so the long text never
     enters the shuffle.
     """
-    flat = flatten_hits(scan_hits(responses))
+    flat = flatten_hits(scan_hits(responses, fields))
     usable = flat.filter(F.col("external_id").isNotNull() & (F.col("external_id") != ""))
     if lookup is not None and lookup.inline:
         text = F.lower(F.concat(F.col("title"), F.lit(" "), F.col("description")))
@@ -120,7 +135,8 @@ def keyed_hits(responses: DataFrame, lookup: matching.AliasLookup | None = None)
 
 
 def run_batches(responses: DataFrame, lookup: matching.AliasLookup | None = None,
-                carry: list[str] | None = None) -> DataFrame:
+                carry: list[str] | None = None,
+                fields: tuple[str, ...] = tuple(HIT_FIELDS)) -> DataFrame:
     """Each run's batch: the first hit of every id in (keyword_rank, range_start, position) order.
 
     A min over a struct led by the order columns is a plain aggregate with a
@@ -128,9 +144,9 @@ def run_batches(responses: DataFrame, lookup: matching.AliasLookup | None = None
     twice (identical copies give identical minima).  With an in-row alias
     lookup every hit is matched before the shuffle and the batch carries its
     ``aliases_found`` array instead of the description text.  ``carry`` limits the
-    columns kept from the first hit.
+    columns kept from the first hit, ``fields`` those read.
     """
-    hits = keyed_hits(responses, lookup)
+    hits = keyed_hits(responses, lookup, fields)
     payload = carry or [c for c in hits.columns if c not in ("run_id", "external_id", *HIT_ORDER)]
     best = F.min(F.struct(*HIT_ORDER, *payload)).alias("first")
     agg = hits.groupBy("run_id", "external_id").agg(best)
@@ -193,14 +209,18 @@ def unmatched_of(batches: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 class OfferBuild:
-    """The offer tables of a set of responses, as lazily planned DataFrames."""
+    """The offer tables of a set of responses, as lazily planned DataFrames.
 
-    def __init__(self, responses: DataFrame, departments: DataFrame, aliases: DataFrame,
+    Without ``aliases`` no offer text is read, and only the offers can be
+    built, not their skills.
+    """
+
+    def __init__(self, responses: DataFrame, departments: DataFrame, aliases: DataFrame | None = None,
                  lookup: matching.AliasLookup | None = None):
         self.responses = responses
         self.departments = departments
         self.aliases = aliases
-        self.lookup = lookup or matching.AliasLookup(aliases)
+        self.lookup = lookup or (None if aliases is None else matching.AliasLookup(aliases))
         self._batches = None
 
     def over(self, batches: DataFrame) -> OfferBuild:
@@ -212,6 +232,8 @@ class OfferBuild:
     @property
     def batches(self) -> DataFrame:
         """Each run's first hit per id, checkpointed once: every offer table reuses it."""
+        if self.aliases is None and self._batches is None:
+            return run_batches(self.responses, fields=WITHOUT_TEXT)
         if self._batches is None:
             self._batches = materialize(run_batches(self.responses, self.lookup), "offer-batches")
         return self._batches
@@ -224,13 +246,18 @@ class OfferBuild:
         return run_matches(self.batches, self.aliases)
 
     def runs(self, first: int | None = None, last: int | None = None) -> "OfferBuild":
-        """The same build restricted to a range of collection runs."""
+        """The same build restricted to a range of collection runs.
+
+        First hits are kept per run, so those already matched are reused.
+        """
         cond = F.lit(True)
         if first is not None:
             cond = cond & (F.col("run_id") >= first)
         if last is not None:
             cond = cond & (F.col("run_id") <= last)
-        return OfferBuild(self.responses.filter(cond), self.departments, self.aliases, self.lookup)
+        if self.aliases is None:
+            return OfferBuild(self.responses.filter(cond), self.departments)
+        return self.over(self.batches.filter(cond))
 
     def batch_rows(self) -> DataFrame:
         return batch_offer_rows(self.batches, self.departments)
@@ -264,7 +291,7 @@ def _build(spark: SparkSession, base: str) -> OfferBuild:
 
 def offers_json_scan(spark: SparkSession, base: str) -> DataFrame:
     """One row per hit of every distinct landed response, fields as given."""
-    return scan_hits(distinct_responses(RawTables(spark, base).offer_responses))
+    return distinct_hits(RawTables(spark, base).offer_responses)
 
 
 def offers_flatten(spark: SparkSession, base: str) -> DataFrame:
@@ -277,14 +304,14 @@ def offers_flatten(spark: SparkSession, base: str) -> DataFrame:
 
 def offers_dept_code(spark: SparkSession, base: str) -> DataFrame:
     """Department code of every hit from its commune code."""
-    return with_dept_code(offers_flatten(spark, base)).select(
-        "response_id", "position", "commune", "dept_code")
+    flat = flatten_hits(distinct_hits(RawTables(spark, base).offer_responses, ("lieu_commune",)))
+    return with_dept_code(flat).select("response_id", "position", "commune", "dept_code")
 
 
 def salary_range_parse(spark: SparkSession, base: str) -> DataFrame:
     """Integer salary range of every hit's salary label."""
-    return with_salary_bounds(offers_flatten(spark, base)).select(
-        "response_id", "position", "salary_label", "salary_min", "salary_max")
+    flat = flatten_hits(distinct_hits(RawTables(spark, base).offer_responses, ("salaire_libelle",)))
+    return with_salary_bounds(flat).select("response_id", "position", "salary_label", "salary_min", "salary_max")
 
 
 def text_tokenize(spark: SparkSession, base: str) -> DataFrame:
@@ -296,14 +323,14 @@ def text_tokenize(spark: SparkSession, base: str) -> DataFrame:
 def offers_enrich_population(spark: SparkSession, base: str) -> DataFrame:
     """Department population copied onto every hit."""
     raw = RawTables(spark, base)
-    flat = with_dept_code(offers_flatten(spark, base))
+    flat = with_dept_code(flatten_hits(distinct_hits(raw.offer_responses, ("lieu_commune",))))
     return with_population(flat, raw.departments).select(
         "response_id", "position", "dept_code", "dept_population")
 
 
 def offers_dedup(spark: SparkSession, base: str) -> DataFrame:
     """First hit of every usable id within each run."""
-    batches = run_batches(RawTables(spark, base).offer_responses, carry=["intitule"])
+    batches = run_batches(RawTables(spark, base).offer_responses, carry=["intitule"], fields=("id", "intitule"))
     return batches.select("run_id", F.col("external_id").alias("id"), *HIT_ORDER, "intitule")
 
 
@@ -319,12 +346,14 @@ def unmatched_offers(spark: SparkSession, base: str) -> DataFrame:
 
 def job_offers_all_runs(spark: SparkSession, base: str) -> DataFrame:
     """One row per offer id after folding every run's batch in run order."""
-    return _build(spark, base).job_offers()
+    raw = RawTables(spark, base)
+    return OfferBuild(raw.offer_responses, raw.departments).job_offers()
 
 
 def offers_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The offers table of runs 1-7 merged with the batch of run 8."""
-    build = _build(spark, base)
+    raw = RawTables(spark, base)
+    build = OfferBuild(raw.offer_responses, raw.departments)
     target = build.runs(last=7).job_offers()
     batch = build.runs(first=8, last=8).batch_rows()
     return offers_upsert_batch(target, batch)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skillscope.plans.catalog import CatalogBuild, clean_fields
 from skillscope.plans.market import MarketBuild
-from skillscope.plans.offers import OfferBuild, flatten_hits, scan_hits, distinct_responses
+from skillscope.plans.offers import WITHOUT_TEXT, OfferBuild, distinct_hits, flatten_hits
 from skillscope.plans.surveys import SurveyBuild
 from skillscope.plans.warehouse import Warehouse, _fresh, rejects_of
 from skillscope.sources.raw import RawTables
@@ -76,7 +76,7 @@ def _metric(source: str, metric: str, df: DataFrame, value) -> DataFrame:
 
 def metrics(m: MarketBuild) -> DataFrame:
     """Coverage counts of one full load per source."""
-    hits = scan_hits(distinct_responses(m.raw.offer_responses))
+    hits = distinct_hits(m.raw.offer_responses, ("id",))
     usable = F.col("id").isNotNull() & (F.col("id") != "")
     offers = m.offers.job_offers()
     links = m.offers.links()
@@ -127,7 +127,7 @@ def cascade_delete(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_
 def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
     """Constraint violations of incoming offers (every hit) and course cards (all cards)."""
     raw = RawTables(spark, base)
-    hits = flatten_hits(scan_hits(distinct_responses(raw.offer_responses)))
+    hits = flatten_hits(distinct_hits(raw.offer_responses, WITHOUT_TEXT))
     cards = clean_fields(CatalogBuild(raw.catalog_pages, raw.detail_pages, raw.skill_aliases).cards)
     return audit(hits, "job_offers", "external_id", OFFER_LIMITS).unionByName(
         audit(cards, "trainings", "url", TRAINING_LIMITS))

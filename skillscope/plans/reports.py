@@ -5,6 +5,10 @@ tie-break on the business key and stop at k (``TakeOrderedAndProject``),
 so they need no global sort; full listings state their null order, which
 differs between SQL engines.  Patterns follow SQL ILIKE without an escape
 character.
+
+The skill reports come in two forms: a function of tables, for those of a
+``Warehouse`` or any others, and a job that builds the tables of a landing
+folder first.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql.window import Window
 
 from skillscope.functions import text as tx
 from skillscope.operators import matching
-from skillscope.plans.market import MarketBuild
+from skillscope.plans.market import UNKNOWN_CATEGORY, MarketBuild, categorize
 from skillscope.plans.offers import OfferBuild
 from skillscope.plans.catalog import CatalogBuild
 from skillscope.plans.surveys import LATEST_YEAR, SurveyBuild
@@ -35,6 +39,15 @@ def _offers(spark, base) -> OfferBuild:
     return OfferBuild(raw.offer_responses, raw.departments, raw.skill_aliases)
 
 
+def with_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the category of each row's skill ``name``.
+
+    For skills that some loader found: those are all registered, so the last
+    rule that names them, or none, decides, and the skills table is not needed.
+    """
+    return categorize(rows.withColumn("category", F.lit(UNKNOWN_CATEGORY)), rules)
+
+
 # ---------------------------------------------------------------- skills and market
 
 def skill_rows(skills: DataFrame, summary: DataFrame) -> DataFrame:
@@ -51,25 +64,40 @@ def skill_rows(skills: DataFrame, summary: DataFrame) -> DataFrame:
         "_raw_offers")
 
 
-def skills_list(spark: SparkSession, base: str) -> DataFrame:
+def list_skills(skills: DataFrame, summary: DataFrame) -> DataFrame:
     """All skills, most offers first; skills without a summary row come last."""
-    m = _market(spark, base)
-    rows = skill_rows(m.skills(), m.summary())
+    rows = skill_rows(skills, summary)
     return rows.orderBy(F.col("_raw_offers").desc_nulls_last(), F.col("name").asc()).select(*LIST_COLUMNS)
 
 
-def skill_detail(spark: SparkSession, base: str, pattern: str = "%sql%") -> DataFrame:
-    """The listed skill matching the pattern with the most offers, or no row."""
+def skills_list(spark: SparkSession, base: str) -> DataFrame:
+    """All skills of a landing folder, most offers first."""
     m = _market(spark, base)
-    rows = skill_rows(m.skills(), m.summary()).filter(tx.ilike(F.col("name"), pattern))
+    return list_skills(m.skills(), m.summary())
+
+
+def find_skill(skills: DataFrame, summary: DataFrame, pattern: str) -> DataFrame:
+    """The skill matching the pattern with the most offers, or no row."""
+    rows = skill_rows(skills, summary).filter(tx.ilike(F.col("name"), pattern))
     return rows.orderBy(F.col("job_offer_count").desc(), F.col("name").asc()).limit(1).select(*LIST_COLUMNS)
 
 
+def skill_detail(spark: SparkSession, base: str, pattern: str = "%sql%") -> DataFrame:
+    """The skill of a landing folder that matches the pattern with the most offers, or no row."""
+    m = _market(spark, base)
+    return find_skill(m.skills(), m.summary(), pattern)
+
+
 def market_top_skills(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
-    """The ``k`` skills with most offers, with their measures, category and top department."""
+    """The ``k`` skills with most offers in a landing folder."""
     m = _market(spark, base)
-    cats = m.skills().select(F.col("name").alias("skill"), "category")
-    rows = m.summary().filter(F.col("job_offer_count") > 0).join(cats, "skill", "inner")
+    return top_skills(m.skills(), m.summary(), k)
+
+
+def top_skills(skills: DataFrame, summary: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` skills with most offers, with their measures, category and top department."""
+    cats = skills.select(F.col("name").alias("skill"), "category")
+    rows = summary.filter(F.col("job_offer_count") > 0).join(cats, "skill", "inner")
     top = rows.orderBy(F.col("job_offer_count").desc(), F.col("skill").asc()).limit(k)
     return top.select("skill", F.coalesce("category", F.lit("")).alias("category"),
                       "job_offer_count", "developer_usage_count", "avg_salary_eur",
@@ -83,7 +111,7 @@ def market_by_department(spark: SparkSession, base: str, k: int = 20) -> DataFra
     row are then dropped, so fewer than ``k`` rows may remain.
     """
     raw = RawTables(spark, base)
-    offers = _offers(spark, base).job_offers()
+    offers = OfferBuild(raw.offer_responses, raw.departments).job_offers()
     counts = offers.filter(F.col("dept_code").isNotNull()).groupBy("dept_code").agg(
         F.count(F.lit(1)).alias("job_count"))
     top = counts.orderBy(F.col("job_count").desc(), F.col("dept_code").asc()).limit(k)
@@ -145,12 +173,11 @@ def best_paid_offers(spark: SparkSession, base: str, skill: str = "Python") -> D
 
 def skills_by_demand(spark: SparkSession, base: str) -> DataFrame:
     """Ten skills linked to the most distinct offers."""
-    m = _market(spark, base)
-    counts = m.offers.links().groupBy("skill").agg(F.count_distinct("external_id").alias("nb_offres"))
-    cats = m.skills().select(F.col("name").alias("skill"), "category")
-    rows = counts.join(cats, "skill", "left")
-    return rows.orderBy(F.col("nb_offres").desc(), F.col("skill").asc()).limit(10).select(
-        F.col("skill").alias("name"), "category", F.col("nb_offres").cast("long").alias("nb_offres"))
+    # Links are distinct pairs, so a plain count is the number of offers.
+    counts = _offers(spark, base).links().groupBy(F.col("skill").alias("name")).agg(F.count("*").alias("nb_offres"))
+    top = counts.orderBy(F.col("nb_offres").desc(), F.col("name").asc()).limit(10)
+    return with_category(top, RawTables(spark, base).category_rules).select("name", "category", "nb_offres").orderBy(
+        F.col("nb_offres").desc(), F.col("name").asc())
 
 
 def skills_by_salary(spark: SparkSession, base: str, min_offers: int = 3) -> DataFrame:
@@ -170,7 +197,8 @@ def skills_by_salary(spark: SparkSession, base: str, min_offers: int = 3) -> Dat
 
 def offers_by_location(spark: SparkSession, base: str) -> DataFrame:
     """Ten (department, location) groups with most offers and offers per million inhabitants."""
-    offers = _offers(spark, base).job_offers().filter(F.col("dept_population").isNotNull())
+    raw = RawTables(spark, base)
+    offers = OfferBuild(raw.offer_responses, raw.departments).job_offers().filter(F.col("dept_population").isNotNull())
     agg = offers.groupBy("dept_code", "location", "dept_population").agg(
         F.count(F.lit(1)).alias("nb_offres"))
     ratio = F.when(F.col("dept_population") != 0,
@@ -184,16 +212,16 @@ def offers_by_location(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- survey trends
 
-def _stats_with_category(m: MarketBuild) -> DataFrame:
-    cats = m.skills().select(F.col("name").alias("skill"), "category")
-    return m.surveys.stats().join(cats, "skill", "left").select(
-        F.col("skill").alias("name"), "category", "year", "usage_count",
-        F.round("avg_salary_usd", 0).alias("avg_salary_usd"))
+def _stats_with_category(spark: SparkSession, base: str) -> DataFrame:
+    raw = RawTables(spark, base)
+    stats = SurveyBuild(raw.survey_rows, raw.skill_aliases).stats().withColumnRenamed("skill", "name")
+    return with_category(stats, raw.category_rules).select(
+        "name", "category", "year", "usage_count", F.round("avg_salary_usd", 0).alias("avg_salary_usd"))
 
 
 def survey_top_skills(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     """The ``k`` skills most used in the 2025 survey, with category and whole-dollar salary."""
-    rows = _stats_with_category(_market(spark, base)).filter(F.col("year") == LATEST_YEAR)
+    rows = _stats_with_category(spark, base).filter(F.col("year") == LATEST_YEAR)
     return rows.orderBy(F.col("usage_count").desc(), F.col("name").asc()).limit(k)
 
 
@@ -201,7 +229,7 @@ def survey_skill_history(spark: SparkSession, base: str, pattern: str | None = "
     """Yearly survey usage and whole-dollar salary of the skills matching a pattern."""
     if not pattern:
         return survey_top_skills(spark, base)
-    rows = _stats_with_category(_market(spark, base)).filter(tx.ilike(F.col("name"), pattern))
+    rows = _stats_with_category(spark, base).filter(tx.ilike(F.col("name"), pattern))
     return rows.orderBy(F.col("year").asc(), F.col("name").asc())
 
 
@@ -255,7 +283,7 @@ def skill_demand_by_run(spark: SparkSession, base: str) -> DataFrame:
     build = _offers(spark, base)
     per_run = build.batches.groupBy("run_id").agg(F.count(F.lit(1)).alias("run_offers"))
     per_skill = build.matches.groupBy("run_id", "skill").agg(F.count(F.lit(1)).alias("offers"))
-    rows = per_skill.join(F.broadcast(per_run), "run_id")
+    rows = per_skill.join(per_run, "run_id")
     return rows.select(
         "run_id", "skill", F.col("offers").cast("long").alias("offers"),
         F.col("run_offers").cast("long").alias("run_offers"),

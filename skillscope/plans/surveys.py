@@ -97,11 +97,11 @@ def explode_tokens(cells: DataFrame) -> DataFrame:
     """
     pieces = F.split(F.col("raw_skills"), ";", -1)
     archive_tok = F.transform(pieces, lambda p, i: F.struct(i.alias("pos"), F.lower(F.trim(p)).alias("tok")))
-    latest_norm = F.transform(pieces, lambda p: F.lower(tx.strip_ws(p)))
-    latest_tok = F.filter(
-        F.transform(latest_norm, lambda t, i: F.struct(i.alias("pos"), t.alias("tok"))),
-        lambda s: (s["tok"] != F.lit("")) &
-                  (F.array_position(latest_norm, s["tok"]) == s["pos"] + F.lit(1)))
+    latest_tok = tx.let(
+        F.transform(pieces, lambda p: F.lower(tx.strip_ws(p))),
+        lambda tokens: F.transform(
+            F.array_remove(F.array_distinct(tokens), ""),
+            lambda t: F.struct((F.array_position(tokens, t) - 1).cast("int").alias("pos"), t.alias("tok"))))
     latest = is_latest(F.col("source_file"))
     chosen = (F.when(~latest, archive_tok)
               .when(F.col("raw_skills") != F.lit("NA"), latest_tok)

@@ -42,6 +42,8 @@ EMPTY = {
                        "avg_salary_eur double, training_count bigint, top_dept string, "
                        "top_dept_name string, top_dept_population int, computed_at timestamp_ntz"),
 }
+# Tables that several loaders change; a refresh writes each of them once.
+SHARED = ("skills", "survey_stats")
 REJECTS = "rejects"
 REJECT_SCHEMA = "source string, context string, value string"
 SOURCES = ["departments", "offers", "survey_latest", "survey_archive", "courses", "summary"]
@@ -58,12 +60,26 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.snap = Snapshots(spark, root)
+        # During a refresh: the next state of tables that several loaders change.
+        self._staged: dict[str, DataFrame] | None = None
 
     def table(self, name: str) -> DataFrame:
+        if self._staged and name in self._staged:
+            return self._staged[name]
         return self.snap.read_or(name, self.spark.createDataFrame([], EMPTY[name]))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        return self.snap.write(name, df.select(*self.table(name).columns))
+        rows = df.select(*self.table(name).columns)
+        if self._staged is not None and name in SHARED:
+            self._staged[name] = rows
+            return rows
+        return self.snap.write(name, rows)
+
+    def _write_staged(self) -> None:
+        """Write every staged table as one new snapshot."""
+        staged, self._staged = self._staged or {}, None
+        for name, rows in staged.items():
+            self.snap.write(name, rows)
 
     def rejects(self) -> DataFrame:
         if self.snap.has_log(REJECTS):
@@ -105,7 +121,7 @@ class Warehouse:
 
     def load_survey_latest(self, survey_rows: DataFrame, aliases: DataFrame) -> DataFrame:
         build = SurveyBuild(survey_rows, aliases)
-        stored = self.snap.write("survey_stats_latest_batch", build.latest_stats())
+        stored = build.latest_stats()
         self._merge_stats(stored)
         self.register_skills(stored.select("skill"))
         self.append_rejects(rejects_of("survey_latest", F.col("column"), F.col("token"),
@@ -114,7 +130,7 @@ class Warehouse:
 
     def load_survey_archive(self, survey_rows: DataFrame, aliases: DataFrame) -> DataFrame:
         build = SurveyBuild(survey_rows, aliases)
-        stored = self.snap.write("survey_stats_archive_batch", build.archive_stats())
+        stored = build.archive_stats()
         self._merge_stats(stored)
         self.register_skills(stored.select("skill"))
         self.snap.write("survey_file_profile", file_profile(build.archive))
@@ -161,8 +177,32 @@ class Warehouse:
 
     def refresh(self, raw: RawTables, sources: str | list[str] = "all",
                 as_of: dt.datetime = market.DEFAULT_AS_OF) -> DataFrame:
-        """Run the loaders in order for all sources or the named ones; report written tables."""
+        """Run the loaders in order for all sources or the named ones; report written tables.
+
+        Every table gets one new snapshot at most.  An unknown source name is
+        an error.
+        """
         chosen = SOURCES if sources == "all" else ([sources] if isinstance(sources, str) else sources)
+        if unknown := set(chosen) - set(SOURCES):
+            raise ValueError(f"unknown sources: {sorted(unknown)}")
+        self._staged = {}
+        try:
+            written = self._load(raw, chosen)
+            self._write_staged()
+        finally:
+            self._staged = None
+        if "summary" in chosen:
+            self.refresh_summary(as_of)
+            written.append("market_summary")
+        written.append(REJECTS)
+        names = list(dict.fromkeys(written))
+        counts = [(self.rejects() if n == REJECTS else self.table(n)).agg(
+            F.lit(n).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"))
+            for n in names]
+        return reduce(DataFrame.unionByName, counts)
+
+    def _load(self, raw: RawTables, chosen: list[str]) -> list[str]:
+        """Run the chosen loaders; name the tables they change."""
         written: list[str] = []
         if "departments" in chosen:
             self.load_departments(raw.departments)
@@ -182,15 +222,7 @@ class Warehouse:
         if "skills" in written or "summary" in chosen:
             self.apply_categories(raw.category_rules)
             written.append("skills")
-        if "summary" in chosen:
-            self.refresh_summary(as_of)
-            written.append("market_summary")
-        written.append(REJECTS)
-        names = list(dict.fromkeys(written))
-        counts = [(self.rejects() if n == REJECTS else self.table(n)).agg(
-            F.lit(n).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"))
-            for n in names]
-        return reduce(DataFrame.unionByName, counts)
+        return written
 
 
 # ---------------------------------------------------------------- queries

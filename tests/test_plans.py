@@ -77,3 +77,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file," in plan
     read_schema = next(line for line in plan.splitlines() if "ReadSchema" in line)
     assert "MainBranch" not in read_schema and "ToolsTechHaveWorkedWith" not in read_schema
+
+
+@pytest.mark.parametrize("job", [offers.offers_dept_code, offers.salary_range_parse, offers.offers_upsert,
+                                 offers.offers_dedup, reports.offers_by_location, reports.market_by_department])
+def test_jobs_without_skills_read_no_offer_text(spark, sf0001, job):
+    schemas = [line for line in plan_text(job(spark, sf0001)).splitlines() if "ReadSchema" in line and "resultats" in line]
+    assert schemas and not any("description" in line for line in schemas)

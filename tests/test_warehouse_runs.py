@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from compare import assert_same_rows, spark_rows
 from skillscope.plans.warehouse import Warehouse
 from skillscope.sources.raw import RawTables
@@ -29,6 +30,24 @@ def test_replay_changes_no_table_and_appends_rejects(spark, sf0001):
     assert again["rejects"] == 2 * counts["rejects"]
 
 
+def test_refresh_writes_every_table_once_and_reports_read_it(spark, sf0001):
+    from skillscope.plans import reports
+    raw = RawTables(spark, sf0001)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    wh.refresh(raw)
+    assert {t: wh.snap.versions(t) for t in TABLES} == {t: [1] for t in TABLES}
+    skills, summary = wh.table("skills"), wh.table("market_summary")
+    assert spark_rows(reports.list_skills(skills, summary)) == spark_rows(reports.skills_list(spark, sf0001))
+    assert spark_rows(reports.find_skill(skills, summary, "%sql%")) == spark_rows(reports.skill_detail(spark, sf0001))
+    assert spark_rows(reports.top_skills(skills, summary)) == spark_rows(reports.market_top_skills(spark, sf0001))
+
+
+def test_unknown_source_is_an_error(spark, sf0001):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    with pytest.raises(ValueError, match="jobs"):
+        wh.refresh(RawTables(spark, sf0001), "jobs")
+
+
 def test_single_source_touches_only_its_tables(spark, sf0001):
     raw = RawTables(spark, sf0001)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
