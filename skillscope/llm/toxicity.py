@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ from skillscope.llm.labelled import best_cut, fit_logistic, sigmoid
 
 SAMPLE_ROWS = 20_000
 LARGEST_LEXICON = 2_000
+LEAST_EVIDENCE = 25.0  # five standard deviations
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
 STEMS = range(3, 9)
 
@@ -134,22 +135,43 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(list(found.values()), pa.int64())], ["term", "label", "n"])
 
 
+def _evidence(a: Column, b: Column, toxic: int, clean: int) -> Column:
+    """Log-likelihood ratio of a term that ``a`` toxic and ``b`` clean documents hold, against chance."""
+    part = lambda n, having, kind: F.when(n > 0, n * F.log(n * (toxic + clean) / (having * kind))).otherwise(0.0)
+    held, free = a + b, toxic + clean - a - b
+    return 2 * (part(a, held, toxic) + part(b, held, clean) + part(toxic - a, free, toxic) + part(clean - b, free, clean))
+
+
+def _least_purity(a: Column, b: Column, z: float = 2.0) -> Column:
+    """Lower confidence bound (Wilson) of the share of toxic documents among those with a term."""
+    n, p = a + b, a / (a + b)
+    return (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+
+
 def learn_terms(sample: DataFrame) -> dict[str, float]:
-    """Words and stems (marked *) that are typical of toxic documents, with their log odds."""
+    """Words and stems (marked *) that are typical of toxic documents, with their log odds.
+
+    A term must be too frequent in toxic documents for chance, which needs no
+    clean document that holds it.  Of terms that cover the same words the
+    purest is taken, and the longest of equally pure ones, so that a stem
+    does not bring in harmless words.
+    """
     sizes = dict(sample.groupBy("label").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     counts = (sample.select("text", "label").mapInArrow(_count_terms, "term string, label int, n long").groupBy("term")
               .agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("a"),
                    F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("b")))
-    a, b = F.col("a") + 0.5, F.col("b") + 0.5
-    odds = F.log(a / (toxic + 1 - a)) - F.log(b / (clean + 1 - b))
-    rated = (counts.filter("a >= 5").withColumn("odds", odds).withColumn("sure", F.col("odds") / F.sqrt(1 / a + 1 / b))
-             .filter("odds >= 1.5 and sure >= 5").orderBy(F.desc("sure"), "term").limit(LARGEST_LEXICON).collect())
+    a, b = F.col("a"), F.col("b")
+    odds = F.log((a + 0.5) / (toxic - a + 0.5)) - F.log((b + 0.5) / (clean - b + 0.5))
+    rated = (counts.filter("a >= 5").withColumn("odds", odds).withColumn("evidence", _evidence(a, b, toxic, clean))
+             .filter((F.col("odds") >= 1.5) & (F.col("evidence") >= LEAST_EVIDENCE))
+             .orderBy(_least_purity(a, b).desc(), F.char_length("term").desc(), "term").limit(LARGEST_LEXICON).collect())
     terms: dict[str, float] = {}
     for row in rated:
-        own = row["term"].rstrip("*")
-        if not any(own.startswith(t.rstrip("*")) or t.startswith(own) for t in terms):
-            terms[row["term"]] = row["odds"]
+        term, own = row["term"], row["term"].rstrip("*")
+        covered = any(own[:n] + "*" in terms for n in STEMS)
+        if not covered and not (term != own and any(t.startswith(own) for t in terms)):
+            terms[term] = row["odds"]
     return terms
 
 

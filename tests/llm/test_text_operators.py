@@ -201,6 +201,16 @@ def test_classifiers_on_held_out_documents(spark, score, cut, flip):
     assert len(odd) == len(ODD) and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_insults_that_no_clean_document_holds_are_learned(spark):
+    # Made-up insults; the clean documents hold harmless words that begin alike.
+    rng = random.Random(9)
+    insults, harmless = ["zzblork", "qqfrump", "xxsnarg"], ["zzbanel", "qqfrond", "xxsnail"]
+    rows = [(prose(rng, 40) + " " + insults[i % 3], 1) for i in range(45)]
+    rows += [(prose(rng, 40) + (" " + harmless[i % 3] if i < 24 else ""), 0) for i in range(280)]
+    lexicon = toxicity.Lexicon(toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int")))
+    assert [lexicon[w][0] for w in insults + harmless] == ["i"] * 3 + ["w"] * 3
+
+
 def test_mixture_shares_shortage_among_siblings_first(spark):
     # Branch a has a small source; its sibling takes over before branch b does.
     rows = [(i, "w " * 10, lang, source) for i, (lang, source) in enumerate([("a", "x")] * 10 + [("a", "y")] * 90 + [("b", "z")] * 100)]
