@@ -5,13 +5,15 @@ runs down the tree: children share their parent's budget by weight, a child
 that has too little gives its share to its siblings, and only when a whole
 branch is exhausted do the branches beside it get more.  Each leaf then takes
 a prefix of its documents in an order drawn from a seed; a leaf that may be
-repeated starts again in a new order (an epoch).
+repeated starts again in a new order (an epoch).  Whether the document that
+crosses a leaf's budget is taken depends on what the leaves beside it left.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,29 @@ def draw(seed: int, epoch: Column) -> Column:
     return F.xxhash64(F.col("id"), F.lit(seed), epoch.cast("int"))
 
 
+def round_ends(ends: DataFrame, levels: list[str]) -> DataFrame:
+    """Decide for each leaf whether to take the document that crosses its budget.
+
+    ``ends``: (levels..., over, tokens), the document's tokens and how many of
+    them lie above the budget.  What a leaf leaves unspent, or spends too much,
+    is carried on to its siblings and then to the next leaves of the same
+    branch; long documents are decided first, so that short ones even them
+    out.  Rows: (levels..., crosses).
+    """
+    branch = levels[:1] if len(levels) > 1 else []
+
+    def decide(leaves: pd.DataFrame) -> pd.DataFrame:
+        leaves = leaves.sort_values([*levels[:-1], "tokens", levels[-1]], ascending=[True] * (len(levels) - 1) + [False, True])
+        carried, crosses = 0, []
+        for over, tokens in zip(leaves["over"], leaves["tokens"], strict=True):
+            with_it, without = carried + over, carried + over - tokens
+            crosses.append(abs(with_it) < abs(without))
+            carried = with_it if crosses[-1] else without
+        return leaves[levels].assign(crosses=crosses)
+
+    return ends.groupBy(*branch).applyInPandas(decide, ", ".join(f"`{n}` string" for n in levels) + ", crosses boolean")
+
+
 def mix_documents(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], share: float = 0.5,
                   epochs: int = 1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Choose documents so that the corpus has the target weights.
@@ -71,8 +96,8 @@ def mix_documents(docs: DataFrame, levels: dict[str, Column], weights: dict[str,
     tokens are white-space separated words.  Returns the documents with
     ``n_tokens``, ``copies`` (how often to take the document, up to
     ``epochs``) and the leaf's ``budget``; copies is 0 for those left out.
-    A leaf never exceeds its budget and stays below it by one document
-    at most.  Null level values form one branch with the empty value; null
+    A leaf misses its budget by less than one document, above or below, and
+    the leaves of a branch make up for each other (``round_ends``).  Null level values form one branch with the empty value; null
     and empty texts have no tokens and are taken with the documents around
     them.  Rows that repeat an id are taken together.
     """
@@ -98,12 +123,19 @@ def mix_documents(docs: DataFrame, levels: dict[str, Column], weights: dict[str,
             .agg(F.min(F.struct("range", (F.col("upto") - F.col("tokens")).alias("before"))).alias("edge")))
     edge = materialize(edge.select(*names, F.col("edge.range").alias("range"), F.col("edge.before").alias("before")), "edges")
     inside = placed_rows.join(edge, [*names, "range"])
+    inside = inside.groupBy(*names, "place", "part", "before").agg(F.sum("tokens").alias("tokens"))
     running = F.col("before") + F.sum("tokens").over(Window.partitionBy(*names).orderBy("place"))
-    over = inside.withColumn("running", running).filter("running > part").groupBy(*names).agg(F.min("place").alias("end"))
-    leaves = materialize(leaves.join(over, names, "left").select(
-        *names, F.col("budget").alias("_budget"), F.col("whole").alias("_whole"), F.col("end").alias("_end")), "leaves")
-
-    taken = F.xxhash64(F.col(id_col), F.lit(seed), F.col("_whole")) < F.col("_end")
+    over = (inside.withColumn("running", running).filter("running > part").groupBy(*names)
+            .agg(F.min(F.struct("place", (F.col("running") - F.col("part")).alias("over"), "tokens")).alias("end")))
+    ends = leaves.join(over.select(*names, "end.*"), names, "left")
+    crossed = ends.filter((F.col("whole") < epochs) & (F.col("budget") > 0) & F.col("place").isNotNull())
+    chosen = round_ends(crossed.select(*names, "over", "tokens"), names)
+    leaves = materialize(ends.join(chosen, names, "left").select(
+        *names, F.col("budget").alias("_budget"), F.col("whole").alias("_whole"), F.col("place").alias("_end"),
+        F.coalesce("crosses", F.lit(False)).alias("_crosses")), "leaves")
+
+    place = F.xxhash64(F.col(id_col), F.lit(seed), F.col("_whole"))
+    taken = (place < F.col("_end")) | (F.col("_crosses") & (place == F.col("_end")))
     copies = F.col("_whole") + (F.coalesce(taken, F.lit(True)) & (F.col("_whole") < epochs) & (F.col("_budget") > 0)).cast("int")
     extra = {"n_tokens": tokens, "copies": copies, "budget": F.col("_budget")}
-    return placed.join(leaves, names).withColumns(extra).drop(*names, "_budget", "_whole", "_end")
+    return placed.join(leaves, names).withColumns(extra).drop(*names, "_budget", "_whole", "_end", "_crosses")

@@ -223,6 +223,15 @@ def test_mixture_shares_shortage_among_siblings_first(spark):
     assert mixing.mix_documents(docs.limit(0), levels, {}).count() == 0
 
 
+def test_mixture_is_filled_despite_long_documents(spark):
+    # Ten sources of three long documents each: every budget of 150 words ends inside a document.
+    rows = [(i, "w " * 100, "a", f"s{i % 10}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    levels = {"lang": F.col("lang"), "source": F.col("source")}
+    taken = mixing.mix_documents(docs, levels, {}, share=0.5).filter("copies > 0").groupBy("source").count().collect()
+    assert sorted(r["count"] for r in taken) == [1] * 5 + [2] * 5
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(8)
     base = rng.normal(size=(60, 16))
