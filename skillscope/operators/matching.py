@@ -31,8 +31,8 @@ def bounded_broadcast(df: DataFrame, bound: int | None = None) -> DataFrame:
 
 
 def word_aliases(aliases: DataFrame) -> DataFrame:
-    """Aliases without a space: they match a whole token."""
-    return aliases.filter(~F.col("alias").contains(" ")).select("alias", "canonical")
+    """Aliases without a space: they match a whole token.  An empty alias matches nothing."""
+    return aliases.filter((F.col("alias") != "") & ~F.col("alias").contains(" ")).select("alias", "canonical")
 
 
 def phrase_aliases(aliases: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ class AliasLookup:
         self.inline = len(names) <= bound and len(phrases) <= phrase_bound
         if not self.inline:
             return
-        self._words = F.lit([a for a in names if " " not in a]).cast("array<string>")
+        self._words = F.lit([a for a in names if a and " " not in a]).cast("array<string>")
         self._phrases = phrases
 
     def text_aliases(self, text: Column, pieces: Column) -> Column:

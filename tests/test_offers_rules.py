@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 import builders as b
 from compare import assert_same_rows, spark_rows
+from pyspark.sql import functions as F
+from skillscope.functions import text as tx
 from skillscope.operators import matching
 from skillscope.plans import offers as op
 
@@ -24,6 +26,15 @@ def build(spark, rows, pairs=b.ALIASES):
     return op.OfferBuild(b.responses(spark, rows), b.departments(spark), b.aliases(spark, pairs))
 
 
+def test_an_empty_alias_matches_nothing(spark):
+    aliases = b.aliases(spark, [("", "Nothing"), ("python", "Python")])
+    docs = spark.createDataFrame([(1, "(python)")], "id int, text string").withColumn("pieces", F.split("text", tx.TOKEN_SPLIT, -1))
+    in_row = docs.select(matching.AliasLookup(aliases).text_aliases(F.col("text"), F.col("pieces")))
+    assert in_row.first()[0] == ["python"]
+    joined = matching.match_text(docs, ["id"], "text", "pieces", aliases)
+    assert [r["skill"] for r in joined.collect()] == ["Python"]
+
+
 @pytest.mark.parametrize("title,skills", [
     ("Python/SQL (py)", {"Python", "SQL"}),
     ("Microsoft SQL Server", {"SQL", "SQL Server"}),
