@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillscope.llm import (line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets,
-                            span_dedup, toxicity, vector_dedup)
+                            span_dedup, toxicity, vector_dedup, whitening)
 from skillscope.llm.labelled import fold, labelled_sample
 
 LANGUAGE_WEIGHTS = {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}
@@ -100,3 +100,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
     counts = [f"_stats.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    found = whitening.whiten_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
