@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillscope.llm import (line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets,
-                            span_dedup, toxicity, vector_dedup, whitening)
+from skillscope.llm import (alignment, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules,
+                            secrets, span_dedup, toxicity, vector_dedup, whitening)
 from skillscope.llm.labelled import fold, labelled_sample
 
 LANGUAGE_WEIGHTS = {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}
@@ -106,3 +106,10 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The first eight whitened components of every embedding."""
     found = whitening.whiten_vectors(table(spark, folder, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Two tokenizers aligned on all documents; the groups as a digest."""
+    found = alignment.align_tokenizers(table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
