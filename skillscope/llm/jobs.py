@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillscope.llm import (alignment, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules,
-                            secrets, span_dedup, toxicity, vector_dedup, whitening)
+                            secrets, span_dedup, suffix_tree, toxicity, vector_dedup, whitening)
 from skillscope.llm.labelled import fold, labelled_sample
 
 LANGUAGE_WEIGHTS = {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}
@@ -113,3 +113,10 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     found = alignment.align_tokenizers(table(spark, folder, "documents"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the ids is never learned from."""
+    scored = suffix_tree.score_texts(table(spark, folder, "documents"), fold("doc_id", 5) != 1)
+    return scored.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
