@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skillscope.llm.blocks import BLOCK_BYTES, corpus_totals, merge_codes, ragged, sums_of, with_answers
 from skillscope.llm.encoders import ByteEncoder, PieceEncoder
-from skillscope.llm.text_batches import mix
+from skillscope.llm.text_batches import mix, row_chunks
 from skillscope.operators.materialize import materialize
 
 CHUNK_CHARS = 1 << 19
@@ -52,11 +52,13 @@ class Groups:
     def __init__(self, a: np.ndarray, b: np.ndarray, a_bytes: np.ndarray, b_bytes: np.ndarray) -> None:
         a_ends, b_ends = np.cumsum(a_bytes), np.cumsum(b_bytes)
         last_a, last_b = last_tokens(a_ends, b_ends)
-        self.ends = a_ends[np.unique(last_a)]
+        self.ends = a_ends[last_a == np.arange(len(a))]
         group_a = np.searchsorted(self.ends, a_ends)
         group_b = np.searchsorted(self.ends, a_ends[last_b])
         # Between two neighbouring cuts of either kind lies one overlap of an a and a b token.
-        cuts = np.union1d(a_ends, b_ends)
+        is_cut = np.zeros(a_ends[-1] + 1, bool)
+        is_cut[a_ends] = is_cut[b_ends] = True
+        cuts = np.flatnonzero(is_cut)
         links = a[np.searchsorted(a_ends, cuts)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, cuts)].astype(np.int64)
         parts = [(a, group_a), (b, group_b), (links, np.searchsorted(self.ends, cuts))]
         mark = np.zeros(len(self.ends), np.uint64)
@@ -67,7 +69,8 @@ class Groups:
             place = (np.arange(len(values)) - starts[group]).astype(np.uint64)
             mark = mix(mark + sums_of(mix(mix(values.astype(np.uint64)) + place * np.uint64(3) + np.uint64(kind)), sizes))
             runs.append((values, starts, sizes))
-        self.keys, first, self.codes = np.unique(mark.view(np.int64), return_index=True, return_inverse=True)
+        self.keys, first, codes = np.unique(mark.view(np.int64), return_index=True, return_inverse=True)
+        self.codes = codes.astype(np.uint32)
         self.runs = [(values[ragged(starts[first], sizes[first])], sizes[first]) for values, starts, sizes in runs]
 
 
@@ -109,8 +112,8 @@ def _block_builder(byte_file: str | None, piece_file: str | None):
         folder = os.environ.get("TOKENIZER_DIR", "")
         encode_a = ByteEncoder(byte_file or os.path.join(folder, "byte_bpe_50k.json"), plain=True)
         encode_b = PieceEncoder(piece_file or os.path.join(folder, "piece_bpe_32k.model"))
-        bytes_a, bytes_b = encode_a.token_bytes(), encode_b.token_bytes()
-        size_a, size_b = (np.array([len(t) for t in table]) for table in (bytes_a, bytes_b))
+        bytes_b = encode_b.token_bytes()
+        size_a, size_b = (np.array([len(t) for t in table]) for table in (encode_a.token_bytes(), bytes_b))
         number = TaskContext.get().partitionId() << 32
         block = _Block()
 
@@ -119,7 +122,7 @@ def _block_builder(byte_file: str | None, piece_file: str | None):
             for text, b in zip(texts, encode_b(texts), strict=True):
                 a = encode_a(" " + text) if text else []
                 whole = (" " + text).encode()
-                if text and b"".join([bytes_a[i] for i in a]) == whole == b"".join([bytes_b[i] for i in b]):
+                if text and encode_a.bytes_of(a) == whole == b"".join([bytes_b[i] for i in b]):
                     all_a += a
                     all_b += b
                     at += len(whole)
@@ -134,18 +137,11 @@ def _block_builder(byte_file: str | None, piece_file: str | None):
             block.sizes.append(np.diff(cuts))
             block.bytes += sum(map(len, texts))
 
-        for batch in batches:
-            sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_numpy())
-            first = 0
-            while first < batch.num_rows:
-                done = sizes[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(sizes, done + CHUNK_CHARS, "right")))
-                part = batch.slice(first, last - first)
-                add(part.column(0), [t or "" for t in part.column(1).to_pylist()])
-                first = last
-                if block.bytes >= BLOCK_BYTES:
-                    yield block.row(number)
-                    number, block = number + 1, _Block()
+        for part in row_chunks(batches, CHUNK_CHARS):
+            add(part.column(0), [t or "" for t in part.column(1).to_pylist()])
+            if block.bytes >= BLOCK_BYTES:
+                yield block.row(number)
+                number, block = number + 1, _Block()
         if block.ids:
             yield block.row(number)
     return build

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skillscope.operators.materialize import materialize
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def merge_codes(keys: list[np.ndarray], codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -61,6 +61,10 @@ class ByteEncoder:
             return self.quick.encode_ordinary(text)
         return self.full.encode(text, add_special_tokens=False).ids
 
+    def bytes_of(self, ids: list[int]) -> bytes:
+        """What these tokens stand for; special tokens are not allowed."""
+        return self.quick.decode_bytes(ids)
+
     def token_bytes(self) -> list[bytes]:
         """The bytes of every id; none for special tokens."""
         table = [b""] * (max(self.ranks.values()) + 1 + len(self.special))

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 WHITE = np.zeros(256, bool)
@@ -50,6 +51,18 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
+def row_chunks(batches: Iterator[pa.RecordBatch], most: int, text: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices whose texts have about ``most`` bytes, or one text that is longer."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < batch.num_rows:
+            done = sizes[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(sizes, done + most, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 class WordHasher:
     """Hashes every white-space separated word of a chunk, ASCII letters lower-cased."""
 
