@@ -9,22 +9,22 @@ opened, the fullest one is closed.  Nothing is shuffled.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from skillscope.llm.encoders import ByteEncoder
+from skillscope.llm.text_batches import row_chunks
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 16_384
 END_ID = 0
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CHUNK_CHARS = 2 << 20
 
 
 class OpenSequences:
@@ -65,36 +65,6 @@ class OpenSequences:
         return sequence, self.size - space
 
 
-class TextEncoder:
-    """Token ids of texts by a byte-level BPE file of the ``tokenizers`` library.
-
-    Texts within Latin-1 go through ``tiktoken``, which gives the same ids
-    from the same vocabulary several times faster; the split pattern could
-    disagree only on characters of newer Unicode versions, and texts beyond
-    Latin-1 go through ``tokenizers`` itself.
-    """
-
-    def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            content = file.read()
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        spec = json.loads(content)
-        special = {t["content"] for t in spec["added_tokens"]}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self.quick = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.full = Tokenizer.from_str(content)
-        self.full.encode_special_tokens = True
-
-    def __call__(self, text: str) -> np.ndarray:
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.array(self.quick.encode_ordinary(text), "<u4")
-
-
 def cut(length: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: whole when it fits, else full ones behind a shorter first."""
     first = length % size or size
@@ -110,16 +80,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, id_col: s
     piece, start (tokens of its document before it), length, tokens (unsigned
     little-endian 32-bit ids), sequence_id, offset.  A document's tokens end
     with ``end_id``; only a longer one than ``size`` is cut.  A null or empty
-    text is the end id alone.  Repeated rows are packed once each.  Within
-    one Arrow batch the longest pieces are placed first.
+    text is the end id alone.  Names of special tokens in a text become those
+    tokens.  Repeated rows are packed once each, an empty table gives no rows,
+    and other columns are ignored.  Texts are taken some megabytes at a time,
+    and the longest pieces of each such chunk are placed first.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encode = ByteEncoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         sequences = OpenSequences(size, most_open)
         part = TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for chunk in row_chunks(batches, CHUNK_CHARS):
             rows = []
-            for i, text in enumerate(batch.column(1)):
+            for i, text in enumerate(chunk.column(1)):
                 tokens = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 rows += [(length, i, piece, start, tokens[start:start + length].tobytes())
                          for piece, (start, length) in enumerate(cut(len(tokens), size))]
@@ -127,7 +99,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, id_col: s
             places = [sequences.place(r[0]) for r in rows]
             column = lambda k, kind=pa.int64(): pa.array([r[k] for r in rows], kind)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(column(1)), column(2, pa.int32()), column(3), column(0), column(4, pa.binary()),
+                [chunk.column(0).take(column(1)), column(2, pa.int32()), column(3), column(0), column(4, pa.binary()),
                  pa.array([part + s for s, _ in places], pa.int64()), pa.array([o for _, o in places], pa.int64())],
                 ["id", "piece", "start", "length", "tokens", "sequence_id", "offset"])
 
