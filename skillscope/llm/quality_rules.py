@@ -24,7 +24,8 @@ BINS = 24
 MOST_RULES = 6
 MOST_CONDITIONS = 3
 LEAST_PRECISION = 0.97
-LEAST_COVERED = 20
+LEAST_SHARE = 0.01
+LEAST_COVERED = 2
 SPACE = r"\x20\x09-\x0D"
 FEATURES = ("word_length", "symbol_share", "upper_share", "mark_share", "digit_share", "repeat_share",
             "line_repeat_share", "common_word_share")
@@ -111,7 +112,7 @@ def _limits(rows: DataFrame) -> dict[str, list[float]]:
     return {f: sorted(v) for f, v in found.items()}
 
 
-def _best_condition(rows: DataFrame, limits: dict[str, list[float]], bad: int, good: int) -> Condition | None:
+def _best_condition(rows: DataFrame, limits: dict[str, list[float]], bad: int, good: int, least: int) -> Condition | None:
     """The threshold with the largest information gain times documents kept, from one grouped count."""
     place = lambda f: F.aggregate(F.array(*map(F.lit, limits[f])), F.lit(0), lambda n, x: n + (F.col(f"_stats.{f}") > x).cast("int"))
     cells = F.array(*(F.struct(F.lit(f).alias("feature"), place(f).alias("bin")) for f in FEATURES if limits[f]))
@@ -125,7 +126,7 @@ def _best_condition(rows: DataFrame, limits: dict[str, list[float]], bad: int, g
             b, g = by.get((f, i), (0, 0))
             below_bad, below_good = below_bad + b, below_good + g
             for above, p, q in ((False, below_bad, below_good), (True, bad - below_bad, good - below_good)):
-                if p >= LEAST_COVERED:
+                if p >= least:
                     worth = p * (log2(p / (p + q)) - log2(bad / (bad + good)))
                     if worth > gain + 1e-9:
                         best, gain = Condition(f, above, limit), worth
@@ -141,17 +142,20 @@ def learn_decision_list(sample: DataFrame) -> list[tuple[Condition, ...]]:
     """Learn rules that find low-quality documents, most useful first.
 
     ``sample``: (id, _stats, bad), a bounded number of labelled rows.  Two
-    thirds grow the rules, the rest prunes and judges them.  A rule joins the
-    list only with a precision of 0.97 on the latter.
+    thirds grow the rules, the rest prunes and judges them.  A rule must cover
+    a hundredth of the low-quality rows, two at least, and joins the list only
+    with a precision of 0.97 on the latter.  What an imprecise rule covers is
+    set aside, and the search goes on with the rest.
     """
     test = F.pmod(F.xxhash64(F.lit("prune"), "id"), F.lit(3)) == 0
     grow, prune = sample.filter(~test), sample.filter(test)
     limits, rules = _limits(grow), []
-    while len(rules) < MOST_RULES:
+    least = max(LEAST_COVERED, round(LEAST_SHARE * _sizes(grow)[0]))
+    for _ in range(MOST_RULES):
         rest, rule = grow, ()
         bad, good = _sizes(rest)
-        while len(rule) < MOST_CONDITIONS and bad >= LEAST_COVERED and good:
-            condition = _best_condition(rest, limits, bad, good)
+        while len(rule) < MOST_CONDITIONS and bad >= least and good:
+            condition = _best_condition(rest, limits, bad, good, least)
             if condition is None:
                 break
             rule, rest = (*rule, condition), rest.filter(condition.holds())
@@ -164,10 +168,10 @@ def learn_decision_list(sample: DataFrame) -> list[tuple[Condition, ...]]:
                              for name, v in (("bad", F.col("bad")), ("n", F.lit(1))))).first()
         precision = [(judged[f"bad{k}"] or 0) / max(judged[f"n{k}"] or 0, 1) for k in range(len(starts))]
         best = max(range(len(starts)), key=lambda k: (round(precision[k], 3), -k))
-        if precision[best] < LEAST_PRECISION:
-            break
-        rules.append(starts[best])
-        grow, prune = grow.filter(~covers(starts[best])), prune.filter(~covers(starts[best]))
+        if precision[best] >= LEAST_PRECISION:
+            rules.append(starts[best])
+            prune = prune.filter(~covers(starts[best]))
+        grow = grow.filter(~covers(starts[best]))
     return rules
 
 
