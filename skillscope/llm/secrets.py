@@ -57,14 +57,15 @@ SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64(
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = []
+        spans, texts = [], []
         for text in batch.column(2):
             spans.append([{"start": s, "kind": k, "end": e,
                            "value": xxhash.xxh3_64_intdigest(v.encode(errors="replace")) - (1 << 63),
                            "check": xxhash.xxh3_64_intdigest(v.encode(errors="replace"), 1) - (1 << 63)}
                           for s, k, e, v in find_candidates(text.as_py() or "")])
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, pa.list_(SPAN))],
-                                         ["id", "owner", "spans"])
+            texts.append(xxhash.xxh3_64_intdigest(text.as_py().encode(errors="replace")) - (1 << 63) if spans[-1] else 0)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.int64()), pa.array(spans, pa.list_(SPAN))],
+                                         ["id", "owner", "text", "spans"])
 
 
 def scan_secrets(docs: DataFrame, owner_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
@@ -72,7 +73,8 @@ def scan_secrets(docs: DataFrame, owner_col: str = "source", id_col: str = "doc_
     """Find secrets: one row (id_col, spans) per document.
 
     Each document counts as a repository and ``owner_col`` names who holds it;
-    a null owner counts as one owner.  ``spans`` is an array of
+    a null owner counts as one owner.  Equal texts are one repository of one
+    owner, so a copied document keeps its live secrets.  ``spans`` is an array of
     (start, kind, end, owners, repositories, live), by start, then kind:
     every named match, and opaque strings that look live.  ``live`` is true
     for a value with at most ``most_owners`` owners and
@@ -82,11 +84,11 @@ def scan_secrets(docs: DataFrame, owner_col: str = "source", id_col: str = "doc_
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
                        F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    found = materialize(rows.mapInArrow(_scan, f"id {kind}, owner string, spans array<struct<start:long,kind:int,end:long,value:long,check:long>>"), "candidates")
-    spans = found.filter(F.size("spans") > 0).select("id", "owner", F.explode("spans").alias("s")).select("id", "owner", "s.*")
+    found = materialize(rows.mapInArrow(_scan, f"id {kind}, owner string, text long, spans array<struct<start:long,kind:int,end:long,value:long,check:long>>"), "candidates")
+    spans = found.filter(F.size("spans") > 0).select("id", "owner", "text", F.explode("spans").alias("s")).select("id", "owner", "text", "s.*")
     # Two steps, each pre-aggregated, count owners and repositories without gathering a value's rows.
     held = materialize(
-        spans.groupBy("value", "check", "owner", "id").agg(F.count("*"))
+        spans.groupBy("value", "check", "text").agg(F.min("owner").alias("owner"))
         .groupBy("value", "check", "owner").agg(F.count("*").alias("n"))
         .groupBy("value", "check").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")), "held")
     live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
