@@ -9,13 +9,14 @@ linear model with hinge loss is fitted by dual coordinate descent.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillscope.llm.labelled import best_cut, fit_logistic, sigmoid
+from skillscope.llm.labelled import fit_logistic, sigmoid
 from skillscope.llm.text_batches import WordHasher, text_chunks
 
 SAMPLE_ROWS = 12_000
@@ -46,8 +47,22 @@ def indicators(data: np.ndarray, words: np.ndarray, spread: np.ndarray) -> np.nd
     return found[spread[found] == place]
 
 
-def fit_support_vectors(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: int = 10) -> np.ndarray:
-    """Feature weights of the classifier; the last one is the intercept.
+@dataclass(frozen=True)
+class Model:
+    """A linear classifier of rows of scaled indicators, each row of length one."""
+
+    weights: np.ndarray
+    squares: np.ndarray
+    intercept: float
+
+    def margin(self, row: np.ndarray) -> float:
+        """Positive for good texts; a text without features has the intercept alone."""
+        length = np.sqrt(self.squares[row].sum())
+        return float(self.weights[row].sum() / max(length, 1e-12) + self.intercept)
+
+
+def fit_support_vectors(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: int = 10) -> Model:
+    """Fit the classifier.
 
     Indicators are scaled by the smoothed log-count ratio, rows to unit
     length.  Dual coordinate descent then solves the hinge-loss problem.
@@ -71,8 +86,7 @@ def fit_support_vectors(rows: list[np.ndarray], labels: np.ndarray, cost: float
                 w[rows[i]] += step * x
                 w[size] += step
                 dual[i] = new
-    w[:size] *= ratio
-    return np.append(w, 0.0)[:size + 1]
+    return Model(w[:size] * ratio, ratio ** 2, float(w[size]))
 
 
 def _rows(batch: pa.RecordBatch, column: int, hasher: WordHasher, spread: np.ndarray) -> Iterator[np.ndarray]:
@@ -93,7 +107,7 @@ def score_quality(docs: DataFrame, sample: DataFrame, cut: float = 0.7, id_col:
     """Score every document's quality from 0 to 1: rows (id_col, score).
 
     ``sample`` holds the labelled documents to learn from (id, text, label), a
-    bounded number.  Scores of ``cut`` or more mark documents judged good.
+    bounded number.  The classifier's own boundary has the score ``cut``.
     Null and empty texts have no features and get the model's base score.
     Without labels of both kinds every score is ``cut``.
     """
@@ -103,18 +117,16 @@ def score_quality(docs: DataFrame, sample: DataFrame, cut: float = 0.7, id_col:
     model = None
     if len(labels) and 0 < labels.mean() < 1:
         rows = [np.frombuffer(r["features"], np.uint16) for r in fitted]
-        weights = fit_support_vectors(rows, labels)
-        scaled = lambda row: float(weights[row].sum() / np.sqrt(len(row) + 1))
-        margins = np.array([scaled(row) for row in rows])
-        steep = abs(float(fit_logistic(margins[:, None], labels)[0]))
-        model = weights.astype(np.float32), best_cut(margins, labels), steep
+        fit = fit_support_vectors(rows, labels)
+        margins = np.array([fit.margin(row) for row in rows])
+        model = fit, abs(float(fit_logistic(margins[:, None], labels)[0]))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, spread = WordHasher(), np.zeros(1 << FEATURE_BITS, np.uint32)
         for batch in batches:
             if model:
-                margins = np.array([model[0][row].sum() / np.sqrt(len(row) + 1) for row in _rows(batch, 1, hasher, spread)])
-                scores = sigmoid(model[2] * (margins - model[1]) + base)
+                margins = np.array([model[0].margin(row) for row in _rows(batch, 1, hasher, spread)])
+                scores = sigmoid(model[1] * margins + base)
             else:
                 scores = np.full(batch.num_rows, cut)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], [id_col, "score"])

@@ -128,10 +128,9 @@ def test_repeated_passages_go_from_later_documents(spark, texts):
 
 def test_pieces_rebuild_every_document(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    own = [*texts, "日本語 mixed ŵith text", "<|endoftext|>"]
+    own = [*texts, "日本語 mixed ŵith text", "a <|endoftext|> b", " " * 1_000_000, "\n" * 1_000_000]
     rows = packing.pack_documents(corpus(spark, own), path, size=256, most_open=4).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(own):
         pieces = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
         ids = np.concatenate([np.frombuffer(r["tokens"], "<u4") for r in pieces])
@@ -143,13 +142,16 @@ def test_pieces_rebuild_every_document(spark, texts):
             assert r["offset"] == place
             place += r["length"]
         assert place <= 256
+    assert packing.pack_documents(corpus(spark, own).limit(0), path).count() == 0
 
 
 def test_secrets_by_owner(spark):
     live, copied = "Zk3vQ9xLw2Rt7YbN5mPc8HdJ", "Aa1Bb2Cc3Dd4Ee5Ff6Gg7Hh8"  # made-up credentials
-    own = [f"see {live} here", *(f"try {copied} now" for _ in range(3)), "api_key = 'abc' secret: \"abcdef123\"", None]
-    found = {r["doc_id"]: r["spans"] for r in secrets.scan_secrets(corpus(spark, own)).collect()}
-    assert [(s["start"], s["end"], s["live"]) for s in found[0]] == [(4, 28, True)]
+    own = [f"see {live} here", *(f"try {copied} now {i}" for i in range(3)), "api_key = 'abc' secret: \"abcdef123\"", None, f"see {live} here"]
+    found = {r["doc_id"]: r["spans"] for r in secrets.scan_secrets(corpus(spark, own, repeat=[0])).collect()}
+    # A copied document is one holder; a value in different texts of several owners is an example.
+    assert [(s["start"], s["end"], s["live"]) for s in found[6]] == [(4, 28, True)]
+    assert {(s["start"], s["end"], s["live"]) for s in found[0]} == {(4, 28, True)}
     assert found[1] == found[2] == found[3] == found[5] == []
     assert [(s["kind"], s["start"]) for s in found[4]] == [(0, own[4].index("secret"))]
 
@@ -168,6 +170,14 @@ def test_text_statistics_match_a_plain_count(spark, texts):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_few_low_quality_rows_still_give_a_rule(spark):
+    rng = random.Random(16)
+    texts = [prose(rng, 80).upper() if i % 20 == 0 else prose(rng, 80) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 20 > 0)) for i in range(200)], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge_documents(corpus(spark, texts), labels).collect()}
+    assert all(kept[i] == (i % 20 > 0) for i in range(200))
+
+
 def labelled_corpus(spark, spoil):
     rng = random.Random(6)
     texts = [prose(rng, rng.randint(60, 120)) for _ in range(600)]
