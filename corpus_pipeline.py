@@ -2,11 +2,17 @@
 
 Each stage is a function of (spark, docs, folder).  ``docs`` is what the stage
 before it kept, as written and read again; ``folder`` holds the other tables.
-All but the last return the columns of the documents table.
+All but the last return the columns of the documents table, and columns that a
+stage does not need come back unchanged, whatever their names.
+
+Ids must be unique integers.  Null texts count as empty, and an empty table
+gives no sequences.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,27 +20,36 @@ from skillscope.llm import jobs, line_dedup, near_dedup, packing, quality_rules
 from skillscope.operators.materialize import materialize
 
 
+def with_own_columns(docs: DataFrame, used: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run ``stage`` while all columns but the ``used`` ones have names that it cannot touch."""
+    hidden = {c: f"_own_{c}" for c in docs.columns if c not in used}
+    done = stage(docs.withColumnsRenamed(hidden))
+    return done.select(*(F.col(f"`{hidden.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    judged = quality_rules.judge_documents(docs, jobs.table(spark, folder, "labels"))
-    return judged.filter("kept").select(*docs.columns)
+    """Documents that the quality rules keep; null, empty and very short texts go."""
+    labels = jobs.table(spark, folder, "labels")
+    return with_own_columns(docs, ["doc_id", "text"], lambda d: quality_rules.judge_documents(d, labels).filter("kept"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without widely shared lines; those left without text go."""
-    return (line_dedup.drop_common_lines(docs).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+    """Documents without widely shared lines, which the largest id keeps; those left without text go."""
+    def cut(d: DataFrame) -> DataFrame:
+        left = line_dedup.drop_common_lines(d).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        return left.withColumn("n_chars", F.char_length("text").cast("long"))
+    return with_own_columns(docs, ["doc_id", "text", "n_chars"], cut)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group; texts without words are no duplicates."""
     groups = near_dedup.near_duplicate_groups(docs)
     return docs.join(groups.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents chosen to the target weights, each once at most."""
-    return jobs.mixed(docs, epochs=1).filter("copies > 0").select(*docs.columns)
+    """Documents chosen to the target weights, each once at most; a null language or source is one of its own."""
+    return with_own_columns(docs, ["doc_id", "text", "lang", "source"], lambda d: jobs.mixed(d, epochs=1).filter("copies > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
