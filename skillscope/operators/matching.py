@@ -1,16 +1,15 @@
 """Dictionary matching of skill names against free text, survey tokens and course tags.
 
-The alias dictionary is a curated lookup (hundreds to a few thousand rows),
-so every match is a broadcast join against it: the large side is never
-shuffled.  The broadcast is guarded by a row count; a dictionary above the
-bound is joined with a shuffle (tokens) or in bounded slices (phrases).
+Every match is an equi-join, so the same plan serves a dictionary of any size:
+Spark broadcasts a small one and shuffles the keys of a large one.
+
+Phrases may stand anywhere in a text, also inside words.  They are indexed by
+the characters around their first blank; a text offers the characters around
+each of its blanks, and only phrases that agree there are compared in full.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +29,6 @@ def bounded_broadcast(df: DataFrame, bound: int | None = None) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def word_aliases(aliases: DataFrame) -> DataFrame:
-    """Aliases without a space: they match a whole token.  An empty alias matches nothing."""
-    return aliases.filter((F.col("alias") != "") & ~F.col("alias").contains(" ")).select("alias", "canonical")
-
-
-def phrase_aliases(aliases: DataFrame) -> DataFrame:
-    """Aliases with a space: they match as a plain substring of the text."""
-    return aliases.filter(F.col("alias").contains(" ")).select("alias", "canonical")
-
-
 def match_tokens(df: DataFrame, token_col: str, aliases: DataFrame,
                  skill_col: str = "skill") -> DataFrame:
     """Keep rows whose token equals an alias, adding the alias's canonical name."""
@@ -48,89 +37,59 @@ def match_tokens(df: DataFrame, token_col: str, aliases: DataFrame,
     return df.join(lookup, F.col(token_col) == F.col("_alias"), "inner").drop("_alias")
 
 
-def _phrase_hits(docs: DataFrame, keys: list[str], text_col: str, phrases: DataFrame) -> DataFrame:
-    """Rows (keys, skill) for every phrase alias contained in the text.
-
-    Substring tests have no join key, so each document meets the phrase list
-    in a broadcast nested-loop join that emits only the matching pairs.  A
-    phrase list above the broadcast bound is cut into bounded slices.
-    """
-    small, n = row_count_at_most(phrases, MAX_BROADCAST_ROWS)
-    slices = 1 if small else math.ceil(n / max(MAX_BROADCAST_ROWS, 1)) * 2
-    left = docs.select(*keys, F.col(text_col).alias("_text"))
-    parts = []
-    for i in range(slices):
-        part = phrases if slices == 1 else phrases.filter(
-            F.pmod(F.xxhash64("alias"), F.lit(slices)) == i)
-        part = F.broadcast(part.select(F.col("alias").alias("_phrase"),
-                                       F.col("canonical").alias("skill")))
-        parts.append(left.join(part, F.col("_text").contains(F.col("_phrase")), "inner")
-                     .select(*keys, "skill"))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def match_text(docs: DataFrame, keys: list[str], text_col: str, tokens_col: str,
-               aliases: DataFrame) -> DataFrame:
-    """Distinct (keys, skill) found in each document's text.
-
-    A one-word alias must equal one of the document's tokens; an alias with a
-    space must occur anywhere in the text.  Every matching alias counts.
-    """
-    tokens = docs.select(*keys, F.explode(tokens_col).alias("_token"))
-    by_token = match_tokens(tokens, "_token", word_aliases(aliases)).select(*keys, "skill")
-    by_phrase = _phrase_hits(docs, keys, text_col, phrase_aliases(aliases))
-    return by_token.unionByName(by_phrase).distinct()
-
-
-# Largest dictionary matched inside each row: aliases in all, and phrases,
-# each of which becomes one substring test in the generated code.
-MAX_INLINE_ALIASES = 50_000
-MAX_INLINE_PHRASES = 500
-
-
-class AliasLookup:
-    """The alias dictionary as in-row expressions, when its size is proven small.
+class TextMatcher:
+    """Finds the skills that free texts name.
 
-    With at most ``MAX_INLINE_ALIASES`` aliases (and ``MAX_INLINE_PHRASES``
-    phrases) the one-word aliases become one literal list, intersected with
-    a text's tokens through a hash set, and every phrase becomes one
-    generated substring test.  Each row is thus matched where it is read:
-    no join, and only the few matched aliases travel on, not the text.  They
-    are mapped to canonical names afterwards by a broadcast hash join
-    (``to_skills``).  ``inline`` is False for a larger dictionary; callers
-    then use the join-based matchers above.
+    An alias without a blank must equal one of the text's tokens; an alias
+    with a blank must occur anywhere in the text.  Every alias counts, with
+    no longest-match rule, and an empty alias matches nothing.
     """
 
-    def __init__(self, aliases: DataFrame, bound: int | None = None,
-                 phrase_bound: int | None = None):
-        bound = MAX_INLINE_ALIASES if bound is None else bound
-        phrase_bound = MAX_INLINE_PHRASES if phrase_bound is None else phrase_bound
-        self.aliases = aliases
-        # One bounded read decides and, when small, gives the alias list.
-        names = [r["alias"] for r in aliases.select("alias").limit(bound + 1).collect()]
-        phrases = [a for a in names if " " in a]
-        self.inline = len(names) <= bound and len(phrases) <= phrase_bound
-        if not self.inline:
-            return
-        self._words = F.lit([a for a in names if a and " " not in a]).cast("array<string>")
-        self._phrases = phrases
-
-    def text_aliases(self, text: Column, pieces: Column) -> Column:
-        """Distinct aliases found in a text: words equal to a piece, phrases contained in it."""
-        by_word = F.array_intersect(pieces, self._words)
-        # One generated substring test per phrase; the text is computed once
-        # per row by common-subexpression elimination.
-        hits = [F.when(text.contains(F.lit(p)), F.lit(p)) for p in self._phrases]
-        by_phrase = F.array_compact(F.array(*hits)) if hits else F.array().cast("array<string>")
-        return F.array_distinct(F.concat(by_word, by_phrase))
-
-    def to_skills(self, found: DataFrame, alias_col: str) -> DataFrame:
-        """Replace matched aliases by their canonical names (a broadcast hash join).
-
-        The bounded read in the constructor already proved the dictionary
-        small, so it is broadcast without counting it again.
+    def __init__(self, aliases: DataFrame):
+        blank = F.instr("alias", " ")
+        parts = aliases.filter("alias <> ''").select(
+            "alias", F.col("canonical").alias("skill"), (blank > 0).alias("phrase"),
+            F.when(blank > 0, F.expr("left(alias, instr(alias, ' ') - 1)")).otherwise("").alias("head"),
+            F.when(blank > 0, F.expr("substring(alias, instr(alias, ' ') + 1)")).otherwise("").alias("tail"))
+        key = F.when(F.col("phrase"), F.concat(F.right("head", F.lit(1)), F.lit(" "), F.left("tail", F.lit(1)))).otherwise(F.col("alias"))
+        self.index = parts.select(key.alias("_key"), "head", "tail", "skill")
+        # How far phrases reach behind their first blank, and whether any begins or ends with it.
+        shape = parts.filter("phrase").agg(
+            F.coalesce(F.max(F.size(F.split("tail", " ", -1))), F.lit(0)).alias("words"),
+            *(F.coalesce(F.bool_or(c), F.lit(False)).alias(name) for name, c in (
+                ("bare", (F.col("head") == "") & (F.col("tail") == "")), ("begins", F.col("head") == ""), ("ends", F.col("tail") == ""))))
+        self.words, self.bare, self.begins, self.ends = shape.first()
+
+    def _places(self, text: Column, pieces: Column) -> Column:
+        """What a text offers to the index: its tokens, and its blanks with the text around them."""
+        tokens = F.transform(F.array_distinct(pieces), lambda p: F.struct(p.alias("key"), F.lit("").alias("before"), F.lit("").alias("after")))
+        if not self.words:
+            return tokens
+
+        def around(words: Column) -> Column:
+            blanks = F.slice(words, 1, F.size(words) - 1)
+            reach = lambda i: F.array_join(F.slice(words, i + 2, self.words), " ")
+            return F.transform(blanks, lambda before, i: F.struct(before.alias("before"), reach(i).alias("after")))
+
+        def keyed(key) -> Column:
+            return F.transform(around(F.split(text, " ", -1)), lambda p: F.struct(
+                key(F.right(p["before"], F.lit(1)), F.left(p["after"], F.lit(1))).alias("key"), p["before"].alias("before"), p["after"].alias("after")))
+
+        offered = [tokens, keyed(lambda x, y: F.concat(x, F.lit(" "), y))]
+        if self.begins:
+            offered.append(keyed(lambda x, y: F.concat(F.lit(" "), y)))
+        if self.ends:
+            offered.append(keyed(lambda x, y: F.concat(x, F.lit(" "))))
+        if self.bare:
+            offered.append(keyed(lambda x, y: F.lit(" ")))
+        return F.concat(*offered)
+
+    def skills(self, docs: DataFrame, keys: list[str], text: Column, pieces: Column) -> DataFrame:
+        """Rows (keys, skill) for the skills named in each lower-cased text; a skill may come more than once.
+
+        ``pieces`` are the tokens of the text.
         """
-        lookup = F.broadcast(self.aliases.select(F.col("alias").alias("_alias"),
-                                                 F.col("canonical").alias("skill")))
-        joined = found.join(lookup, F.col(alias_col) == F.col("_alias"), "inner")
-        return joined.drop("_alias", alias_col)
+        offered = docs.select(*keys, F.explode(self._places(text, pieces)).alias("_at")).select(
+            *keys, F.col("_at.key").alias("_key"), F.col("_at.before").alias("_before"), F.col("_at.after").alias("_after"))
+        found = offered.join(self.index, "_key").filter(F.col("_before").endswith(F.col("head")) & F.col("_after").startswith(F.col("tail")))
+        return found.select(*keys, "skill")

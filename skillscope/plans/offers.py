@@ -4,13 +4,12 @@ Flow: responses -> one row per hit (posexplode, keeping run, keyword rank and
 array position) -> flat offer rows -> first hit per (run, id) -> text
 matching -> links; the runs are folded in run order into one row per offer.
 
-Shuffles: the hits are hash-partitioned once on the offer id for the
-per-run first-hit aggregate.  Skills are matched inside each hit row before
-that shuffle (the alias dictionary is a size-checked literal lookup), so the
-description text is read once and never shuffled.  The batches (one small
-row per run and id) are written once and reused by the fold over runs, the
-links and the unmatched list, which regroup those small rows on the id; the
-department dimension is broadcast behind a size check.
+Shuffles: the hits are hash-partitioned on the offer id for the per-run
+first-hit aggregate.  Texts are matched where they are read, by a join with
+the alias index, and only the skills found travel on.  The batches (one small
+row per run and id, with its skills) are written once and reused by the fold
+over runs, the links and the unmatched list, which regroup those small rows on
+the id; the department dimension is broadcast behind a size check.
 """
 
 from __future__ import annotations
@@ -113,46 +112,39 @@ def with_population(flat: DataFrame, departments: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- batches
 
-def keyed_hits(responses: DataFrame, lookup: matching.AliasLookup | None = None,
-               fields: tuple[str, ...] = tuple(HIT_FIELDS)) -> DataFrame:
-    """Flat hits with a usable id.
-
-    With an in-row alias lookup each hit is matched where it is read and its
-    ``aliases_found`` array replaces the description, so the long text never
-    enters the shuffle.
-    """
+def keyed_hits(responses: DataFrame, fields: tuple[str, ...] = WITHOUT_TEXT) -> DataFrame:
+    """Flat hits with a usable id."""
     flat = flatten_hits(scan_hits(responses, fields))
-    usable = flat.filter(F.col("external_id").isNotNull() & (F.col("external_id") != ""))
-    if lookup is not None and lookup.inline:
-        text = F.lower(F.concat(F.col("title"), F.lit(" "), F.col("description")))
-        usable = usable.withColumn("text", text)
-        # The hashed intersection with the alias words ignores repeats and
-        # empty pieces, so the raw split is enough here.
-        pieces = F.split(F.col("text"), tx.TOKEN_SPLIT, -1)
-        usable = usable.withColumn("aliases_found", lookup.text_aliases(F.col("text"), pieces)).drop(
-            "text", "description")
-    return usable
-
-
-def run_batches(responses: DataFrame, lookup: matching.AliasLookup | None = None,
-                carry: list[str] | None = None,
-                fields: tuple[str, ...] = tuple(HIT_FIELDS)) -> DataFrame:
+    return flat.filter(F.col("external_id").isNotNull() & (F.col("external_id") != ""))
+
+
+def run_batches(responses: DataFrame, carry: list[str] | None = None,
+                fields: tuple[str, ...] = WITHOUT_TEXT) -> DataFrame:
     """Each run's batch: the first hit of every id in (keyword_rank, range_start, position) order.
 
     A min over a struct led by the order columns is a plain aggregate with a
     map-side partial step, and it is exact even when a response was landed
-    twice (identical copies give identical minima).  With an in-row alias
-    lookup every hit is matched before the shuffle and the batch carries its
-    ``aliases_found`` array instead of the description text.  ``carry`` limits the
+    twice (identical copies give identical minima).  ``carry`` limits the
     columns kept from the first hit, ``fields`` those read.
     """
-    hits = keyed_hits(responses, lookup, fields)
+    hits = keyed_hits(responses, fields)
     payload = carry or [c for c in hits.columns if c not in ("run_id", "external_id", *HIT_ORDER)]
     best = F.min(F.struct(*HIT_ORDER, *payload)).alias("first")
     agg = hits.groupBy("run_id", "external_id").agg(best)
     return agg.select("run_id", "external_id", "first.*")
 
 
+def with_skills(batches: DataFrame, responses: DataFrame, matcher: matching.TextMatcher) -> DataFrame:
+    """Run batches with ``skills``, the distinct skills that each first hit's text names."""
+    hit = ["run_id", "external_id", *HIT_ORDER]
+    texts = keyed_hits(responses, ("id", "intitule", "description"))
+    text = F.lower(F.concat(F.col("title"), F.lit(" "), F.col("description")))
+    texts = texts.select(*hit, text.alias("text"))
+    found = matcher.skills(texts, hit, F.col("text"), F.split("text", tx.TOKEN_SPLIT, -1))
+    named = found.groupBy(*hit).agg(F.array_sort(F.collect_set("skill")).alias("skills"))
+    return batches.join(named, hit, "left").withColumn("skills", F.coalesce("skills", F.array().cast("array<string>")))
+
+
 def merge_first_hits(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """First hits per (run, id) of stored and new batches together.
 
@@ -190,24 +182,11 @@ def fold_runs(batch_rows: DataFrame) -> DataFrame:
     return agg.select("external_id", *[cols[c].alias(c) for c in schemas.JOB_OFFER_COLUMNS[1:]])
 
 
-def run_matches(batches: DataFrame, aliases: DataFrame) -> DataFrame:
-    """(run_id, external_id, skill) found in each run's batch text."""
-    docs = with_text_tokens(batches).select("run_id", "external_id", "text", "tokens")
-    return matching.match_text(docs, ["run_id", "external_id"], "text", "tokens", aliases)
-
-
 def links_of(matches: DataFrame) -> DataFrame:
     """Distinct offer-skill pairs over the given runs."""
     return matches.select("external_id", "skill").distinct()
 
 
-def unmatched_of(batches: DataFrame, matches: DataFrame) -> DataFrame:
-    """Batch offers in which no skill was found, per run."""
-    hit = matches.select("run_id", "external_id").distinct()
-    return (batches.join(hit, ["run_id", "external_id"], "left_anti")
-            .select("run_id", "external_id", F.coalesce("intitule", F.lit("")).alias("title")))
-
-
 class OfferBuild:
     """The offer tables of a set of responses, as lazily planned DataFrames.
 
@@ -215,17 +194,15 @@ class OfferBuild:
     built, not their skills.
     """
 
-    def __init__(self, responses: DataFrame, departments: DataFrame, aliases: DataFrame | None = None,
-                 lookup: matching.AliasLookup | None = None):
+    def __init__(self, responses: DataFrame, departments: DataFrame, aliases: DataFrame | None = None):
         self.responses = responses
         self.departments = departments
         self.aliases = aliases
-        self.lookup = lookup or (None if aliases is None else matching.AliasLookup(aliases))
         self._batches = None
 
     def over(self, batches: DataFrame) -> OfferBuild:
         """The same build over stored first hits instead of its own responses."""
-        build = OfferBuild(self.responses, self.departments, self.aliases, self.lookup)
+        build = OfferBuild(self.responses, self.departments, self.aliases)
         build._batches = batches
         return build
 
@@ -233,17 +210,16 @@ class OfferBuild:
     def batches(self) -> DataFrame:
         """Each run's first hit per id, checkpointed once: every offer table reuses it."""
         if self.aliases is None and self._batches is None:
-            return run_batches(self.responses, fields=WITHOUT_TEXT)
+            return run_batches(self.responses)
         if self._batches is None:
-            self._batches = materialize(run_batches(self.responses, self.lookup), "offer-batches")
+            found = with_skills(run_batches(self.responses), self.responses, matching.TextMatcher(self.aliases))
+            self._batches = materialize(found, "offer-batches")
         return self._batches
 
     @property
     def matches(self) -> DataFrame:
-        if self.lookup.inline:
-            found = self.batches.select("run_id", "external_id", F.explode("aliases_found").alias("_found"))
-            return self.lookup.to_skills(found, "_found").distinct()
-        return run_matches(self.batches, self.aliases)
+        """(run_id, external_id, skill) found in each run's batch text."""
+        return self.batches.select("run_id", "external_id", F.explode("skills").alias("skill"))
 
     def runs(self, first: int | None = None, last: int | None = None) -> "OfferBuild":
         """The same build restricted to a range of collection runs.
@@ -259,6 +235,10 @@ class OfferBuild:
             return OfferBuild(self.responses.filter(cond), self.departments)
         return self.over(self.batches.filter(cond))
 
+    def runs_seen(self) -> DataFrame:
+        """Every run of the responses, also those without hits."""
+        return self.responses.select("run_id").distinct()
+
     def batch_rows(self) -> DataFrame:
         return batch_offer_rows(self.batches, self.departments)
 
@@ -266,13 +246,15 @@ class OfferBuild:
         return fold_runs(self.batch_rows())
 
     def links(self) -> DataFrame:
+        """Distinct offer-skill pairs; none where no texts were matched."""
+        if "skills" not in self.batches.columns:
+            return self.batches.sparkSession.createDataFrame([], "external_id string, skill string")
         return links_of(self.matches)
 
     def unmatched(self) -> DataFrame:
-        if self.lookup.inline:
-            return self.batches.filter(F.size("aliases_found") == 0).select(
-                "run_id", "external_id", F.coalesce("intitule", F.lit("")).alias("title"))
-        return unmatched_of(self.batches, self.matches)
+        """Batch offers in which no skill was found, per run."""
+        return self.batches.filter(F.size("skills") == 0).select(
+            "run_id", "external_id", F.coalesce("intitule", F.lit("")).alias("title"))
 
 
 def offers_upsert_batch(target: DataFrame, batch_rows: DataFrame) -> DataFrame:

@@ -16,30 +16,18 @@ from pyspark.sql import functions as F
 from skillscope.plans.catalog import CatalogBuild, clean_fields
 from skillscope.plans.market import MarketBuild
 from skillscope.plans.offers import WITHOUT_TEXT, OfferBuild, distinct_hits, flatten_hits
+from skillscope.plans.retention import purge_split
 from skillscope.plans.surveys import SurveyBuild
 from skillscope.plans.warehouse import Warehouse, _fresh, rejects_of
 from skillscope.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.datetime(2025, 8, 31, 0, 0, 0)
-RETENTION_MONTHS = 6
 
 # Column length limits of the warehouse tables, in characters.
 OFFER_LIMITS = {"external_id": 50, "title": 255, "company": 255, "location": 255, "contract_type": 50}
 TRAINING_LIMITS = {"url": 500, "title": 255, "domain": 100, "level": 100}
 
 
-def purge_cutoff(as_of: dt.datetime):
-    """``as_of`` minus six calendar months, the day clamped to the month's end."""
-    stamp = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    return stamp - F.make_ym_interval(F.lit(0), F.lit(RETENTION_MONTHS))
-
-
-def purge_split(offers: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(offers to delete, offers kept); offers without a publication date are kept."""
-    old = F.col("published_at") < purge_cutoff(as_of)
-    return offers.filter(old), offers.filter(F.col("published_at").isNull() | ~old)
-
-
 def audit(rows: DataFrame, table: str, key: str, limits: dict[str, int]) -> DataFrame:
     """Violations of one table: duplicate keys, missing keys and over-long strings."""
     usable = F.col(key).isNotNull() & (F.col(key) != "")

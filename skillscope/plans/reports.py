@@ -6,7 +6,7 @@ so they need no global sort; full listings state their null order, which
 differs between SQL engines.  Patterns follow SQL ILIKE without an escape
 character.
 
-The skill reports come in two forms: a function of tables, for those of a
+Most reports come in two forms: a function of tables, for those of a
 ``Warehouse`` or any others, and a job that builds the tables of a landing
 folder first.
 """
@@ -104,18 +104,16 @@ def top_skills(skills: DataFrame, summary: DataFrame, k: int = 20) -> DataFrame:
                       "training_count", "top_dept", "top_dept_name", "top_dept_population")
 
 
-def market_by_department(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+def busiest_departments(job_offers: DataFrame, departments: DataFrame, k: int = 20) -> DataFrame:
     """Offers of the ``k`` busiest department codes with offers per million inhabitants.
 
     The busiest codes are picked first; codes without a populated department
     row are then dropped, so fewer than ``k`` rows may remain.
     """
-    raw = RawTables(spark, base)
-    offers = OfferBuild(raw.offer_responses, raw.departments).job_offers()
-    counts = offers.filter(F.col("dept_code").isNotNull()).groupBy("dept_code").agg(
+    counts = job_offers.filter(F.col("dept_code").isNotNull()).groupBy("dept_code").agg(
         F.count(F.lit(1)).alias("job_count"))
     top = counts.orderBy(F.col("job_count").desc(), F.col("dept_code").asc()).limit(k)
-    dims = matching.bounded_broadcast(raw.departments.filter(F.col("population") > 0).select(
+    dims = matching.bounded_broadcast(departments.filter(F.col("population") > 0).select(
         F.col("dep").alias("dept_code"), F.col("nom").alias("dept_name"), "population"))
     joined = top.join(dims, "dept_code", "inner")
     ratio = F.round(F.col("job_count") * F.lit(1_000_000) / F.col("population"), 2)
@@ -125,6 +123,12 @@ def market_by_department(spark: SparkSession, base: str, k: int = 20) -> DataFra
         F.col("job_count").desc(), F.col("dept_code").asc())
 
 
+def market_by_department(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The busiest departments of a landing folder."""
+    raw = RawTables(spark, base)
+    return busiest_departments(OfferBuild(raw.offer_responses, raw.departments).job_offers(), raw.departments, k)
+
+
 def top5_leaderboards(spark: SparkSession, base: str) -> DataFrame:
     """Five skills with most latest-survey respondents and five with most job offers."""
     m = _market(spark, base)
@@ -143,15 +147,17 @@ def top5_leaderboards(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- offers
 
-def jobs_search(spark: SparkSession, base: str, skill: str | None = "%sql%",
-                dept_code: str | None = "75", limit: int = 200) -> DataFrame:
-    """Distinct offers, optionally by skill pattern and exact department, newest first."""
+def search_offers(job_offers: DataFrame, links: DataFrame, skill: str | None = None,
+                  dept_code: str | None = None, limit: int = 50) -> DataFrame:
+    """Distinct offers, optionally by skill pattern and exact department, newest first.
+
+    A null or empty filter filters nothing; ``limit`` is from 1 to 200.
+    """
     if not 1 <= limit <= 200:
         raise ValueError("limit must be between 1 and 200")
-    build = _offers(spark, base)
-    offers = build.job_offers()
+    offers = job_offers
     if skill:
-        wanted = build.links().filter(tx.ilike(F.col("skill"), skill)).select("external_id")
+        wanted = links.filter(tx.ilike(F.col("skill"), skill)).select("external_id")
         offers = offers.join(wanted, "external_id", "left_semi")
     if dept_code:
         offers = offers.filter(F.col("dept_code") == dept_code)
@@ -159,6 +165,13 @@ def jobs_search(spark: SparkSession, base: str, skill: str | None = "%sql%",
                           F.col("external_id").asc()).limit(limit).select(*schemas.JOB_OFFER_COLUMNS)
 
 
+def jobs_search(spark: SparkSession, base: str, skill: str | None = None,
+                dept_code: str | None = None, limit: int = 50) -> DataFrame:
+    """The offers of a landing folder that match, newest first."""
+    build = _offers(spark, base)
+    return search_offers(build.job_offers(), build.links(), skill, dept_code, limit)
+
+
 def offers_for_skill(build: OfferBuild, skill: str) -> DataFrame:
     wanted = build.links().filter(F.col("skill") == skill).select("external_id")
     return build.job_offers().join(wanted, "external_id", "left_semi")
@@ -219,6 +232,15 @@ def _stats_with_category(spark: SparkSession, base: str) -> DataFrame:
         "name", "category", "year", "usage_count", F.round("avg_salary_usd", 0).alias("avg_salary_usd"))
 
 
+def most_used_skills(survey_stats: DataFrame, skills: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` skills most used in the latest survey year, with category and whole-dollar salary."""
+    latest = survey_stats.filter(F.col("year") == LATEST_YEAR).withColumnRenamed("skill", "name")
+    top = latest.orderBy(F.col("usage_count").desc(), F.col("name").asc()).limit(k)
+    return top.join(skills, "name", "left").select(
+        "name", "category", "year", "usage_count", F.round("avg_salary_usd", 0).alias("avg_salary_usd")).orderBy(
+        F.col("usage_count").desc(), F.col("name").asc())
+
+
 def survey_top_skills(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     """The ``k`` skills most used in the 2025 survey, with category and whole-dollar salary."""
     rows = _stats_with_category(spark, base).filter(F.col("year") == LATEST_YEAR)
@@ -247,15 +269,19 @@ def _blank_nulls(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.coalesce(c, F.lit("")) for c in ("domain", "level", "provider")})
 
 
-def trainings_list(spark: SparkSession, base: str) -> DataFrame:
+def list_trainings(trainings: DataFrame) -> DataFrame:
     """All courses by domain (nulls last), then title and url."""
-    raw = RawTables(spark, base)
-    rows = CatalogBuild(raw.catalog_pages, raw.detail_pages, raw.skill_aliases).trainings()
-    ordered = rows.orderBy(F.col("domain").asc_nulls_last(), F.col("title").asc_nulls_last(),
-                           F.col("url").asc())
+    ordered = trainings.orderBy(F.col("domain").asc_nulls_last(), F.col("title").asc_nulls_last(),
+                                F.col("url").asc())
     return _blank_nulls(ordered)
 
 
+def trainings_list(spark: SparkSession, base: str) -> DataFrame:
+    """All courses of a landing folder by domain, title and url."""
+    raw = RawTables(spark, base)
+    return list_trainings(CatalogBuild(raw.catalog_pages, raw.detail_pages, raw.skill_aliases).trainings())
+
+
 def trainings_by_skill(spark: SparkSession, base: str, pattern: str = "%sql%") -> DataFrame:
     """Courses linked to skills matching a pattern, once per matching skill."""
     raw = RawTables(spark, base)

@@ -251,6 +251,37 @@ class SurveyBuild:
         return unmatched_tokens(self.archive_tokens(), self.aliases).select("year", "token").distinct()
 
 
+# ---------------------------------------------------------------- growth
+
+def usage_growth(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each skill's share of respondents in an edition and in the nearest earlier one.
+
+    Only questions that both editions asked count (skill columns with an
+    answer in each), so a new question is no growth.  Every line is a
+    respondent, also a repeated one.
+    """
+    columns = schemas.ARCHIVE_SKILL_COLUMNS
+    asked = lines.groupBy("year").agg(F.count("*").alias("lines"), *(F.count(c).alias(c) for c in columns)).orderBy("year").collect()
+    # Which edition a year's answers are counted for: its own, and the next one as the earlier share.
+    roles = []
+    for before, now in zip(asked, asked[1:], strict=False):
+        shared = sum(1 << i for i, c in enumerate(columns) if before[c] and now[c])
+        roles += [(now["year"], now["year"], before["year"], shared, True, now["lines"]),
+                  (before["year"], now["year"], before["year"], shared, False, before["lines"])]
+    roles = lines.sparkSession.createDataFrame(
+        roles, "year int, for_year int, previous_year int, shared int, current boolean, lines long")
+    numbered = lines.withColumn("ResponseId", F.monotonically_increasing_id().cast("string"))
+    bit = F.element_at(F.create_map(*(F.lit(x) for i, c in enumerate(columns) for x in (c, 1 << i))), F.col("column"))
+    users = matched_tokens(explode_tokens(unpivot_cells(numbered)), aliases).groupBy("ResponseId", "year", "skill").agg(
+        F.bit_or(bit).alias("columns"))
+    counted = users.groupBy("year", "skill", "columns").agg(F.count("*").alias("users"))
+    found = counted.join(matching.bounded_broadcast(roles), "year").filter(F.col("columns").bitwiseAND(F.col("shared")) != 0)
+    share = lambda now: F.coalesce(F.sum(F.when(F.col("current") == now, F.col("users"))) / F.max(F.when(F.col("current") == now, F.col("lines"))), F.lit(0.0))
+    shares = found.groupBy("skill", "for_year", "previous_year").agg(share(False).alias("previous_share"), share(True).alias("share"))
+    return shares.select("skill", F.col("for_year").alias("year"), "previous_year", "previous_share", "share",
+                         (F.col("share") - F.col("previous_share")).alias("share_change"))
+
+
 # ---------------------------------------------------------------- queries
 
 def _build(spark: SparkSession, base: str) -> SurveyBuild:
@@ -328,3 +359,9 @@ def survey_stats_upsert(spark: SparkSession, base: str) -> DataFrame:
 def survey_stats_all(spark: SparkSession, base: str) -> DataFrame:
     """survey_stats built from both loaders, latest first and archive second."""
     return _build(spark, base).stats()
+
+
+def survey_skill_growth(spark: SparkSession, base: str) -> DataFrame:
+    """How each skill's share of respondents changes from one survey edition to the next."""
+    build = _build(spark, base)
+    return usage_growth(build.lines, build.aliases)

@@ -6,6 +6,12 @@ folder and reads it back.  Replaying an input therefore changes no table
 (only the append-only reject log grows), and a run stopped midway is simply
 run again: every table it had already written is recomputed to the same
 content.
+
+The offer tables are kept in hash buckets of the offer id.  A load reads and
+rewrites only the buckets that its offers fall into.
+
+``first_hits``, the first hit of every offer in every run with the skills its
+text names, is what all offer tables are derived from.
 """
 
 from __future__ import annotations
@@ -16,15 +22,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillscope.operators.materialize import materialize
 from skillscope.operators.merge import insert_ignore, replace_merge
 from skillscope.operators.snapshots import Snapshots
 from skillscope.plans import departments as dep_plans
 from skillscope.plans import market
 from skillscope.plans.catalog import CatalogBuild, trainings_merge
+from skillscope.plans.history import VERSION_SCHEMA, offer_versions, with_current
 from skillscope.plans.offers import OfferBuild, merge_first_hits
+from skillscope.plans.retention import not_expired, purge_cutoff
 from skillscope.plans.surveys import SurveyBuild, file_profile
 from skillscope.session import fresh_folder
 from skillscope.sources import schemas
+from skillscope.sources.landed import LandedFiles
 from skillscope.sources.raw import RawTables
 
 EMPTY = {
@@ -44,6 +54,8 @@ EMPTY = {
 }
 # Tables that several loaders change; a refresh writes each of them once.
 SHARED = ("skills", "survey_stats")
+# Tables that a refresh builds; together they make a release.
+TABLES = list(EMPTY)
 REJECTS = "rejects"
 REJECT_SCHEMA = "source string, context string, value string"
 SOURCES = ["departments", "offers", "survey_latest", "survey_archive", "courses", "summary"]
@@ -57,12 +69,16 @@ def rejects_of(source: str, context, value, df: DataFrame) -> DataFrame:
 class Warehouse:
     """The warehouse tables of the observatory, stored as versioned snapshots."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, snapshots: Snapshots | None = None):
         self.spark = spark
-        self.snap = Snapshots(spark, root)
+        self.snap = snapshots or Snapshots(spark, root)
         # During a refresh: the next state of tables that several loaders change.
         self._staged: dict[str, DataFrame] | None = None
 
+    def released(self) -> Warehouse:
+        """The tables as the last refresh left them, for reports: later loads do not show."""
+        return Warehouse(self.spark, self.snap.root, self.snap.released())
+
     def table(self, name: str) -> DataFrame:
         if self._staged and name in self._staged:
             return self._staged[name]
@@ -106,15 +122,63 @@ class Warehouse:
         them, so an old run loaded again does not undo a later one.
         """
         build = OfferBuild(responses, departments, aliases)
-        stored = self.snap.read("first_hits") if self.snap.exists("first_hits") else None
-        hits = self.snap.write("first_hits", merge_first_hits(stored, build.batches))
-        offers = self.write("job_offers", build.over(hits).job_offers())
-        links = self.write("job_offer_skills",
-                           insert_ignore(self.table("job_offer_skills"), build.links()))
+        links = self.store_offers(build)
         self.register_skills(links)
         unmatched = build.unmatched()
         self.append_rejects(rejects_of("offers", F.col("external_id"), F.col("title"), unmatched))
-        return offers
+        return self.table("job_offers")
+
+    def store_offers(self, build: OfferBuild) -> DataFrame:
+        """Merge first hits into the offer tables, rewriting the buckets of their offers only.
+
+        Returns the links in these buckets.  Offers that an earlier purge
+        deleted stay away, however late their responses come again.
+        """
+        key = ["external_id"]
+        cutoff = self._purged_before()
+        buckets, hits = self.snap.merge("first_hits", build.batches, key, merge_first_hits)
+        offers = build.over(hits).job_offers()
+        if cutoff is not None:
+            kept = offers.filter(not_expired(F.lit(cutoff)))
+            if offers.count() > kept.count():
+                kept = materialize(kept, "kept-offers")
+                hits = self.snap.write_some("first_hits", hits.join(kept.select(*key), key, "left_semi"), key, buckets)
+            offers = kept
+        links = insert_ignore(self.snap.read_some("job_offer_skills", buckets) or self.table("job_offer_skills"), build.over(hits).links())
+        self.snap.write_some("job_offers", offers, key, buckets)
+        self.snap.write_some("runs", self._runs().unionByName(build.runs_seen()).distinct(), ["run_id"])
+        return self.snap.write_some("job_offer_skills", links, key, buckets)
+
+    def _runs(self) -> DataFrame:
+        return self.snap.read_or("runs", self.spark.createDataFrame([], "run_id int"))
+
+    def _purged_before(self) -> dt.datetime | None:
+        """The latest publication time up to which offers were purged."""
+        if not self.snap.has_log("purge_log"):
+            return None
+        return self.snap.read_log("purge_log").agg(F.max("cutoff")).first()[0]
+
+    def refresh_history(self) -> DataFrame:
+        """Bring the offer history up to date with the stored first hits; return all versions.
+
+        Only buckets whose first hits were rewritten since the last time are
+        computed again.  A run that comes in before stored ones may split the
+        versions of any offer, so then all are.
+        """
+        runs = self._runs()
+        known = self.snap.read_or("history_state", self.spark.createDataFrame([], "runs array<int>, bucket int, write int"))
+        state = {r["bucket"]: r["write"] for r in known.select("bucket", "write").collect()}
+        before = next((r["runs"] for r in known.select("runs").limit(1).collect()), [])
+        now = sorted(r["run_id"] for r in runs.collect())
+        writes = self.snap.bucket_writes("first_hits")
+        in_order = now[:len(before)] == before
+        buckets = [b for b in sorted(writes.keys() | state.keys()) if not in_order or state.get(b) != writes.get(b)]
+        if buckets:
+            hits = self.snap.read_some("first_hits", buckets)
+            self.snap.write_some("offer_history", offer_versions(hits, runs), ["external_id"], buckets)
+            self.snap.write("history_state", self.spark.createDataFrame(
+                [(now, b, w) for b, w in writes.items()], "runs array<int>, bucket int, write int"))
+        return with_current(self.snap.read_or("offer_history", self.spark.createDataFrame([], VERSION_SCHEMA)), runs)
 
     def _merge_stats(self, rows: DataFrame) -> DataFrame:
         return self.write("survey_stats", replace_merge(self.table("survey_stats"), rows, ["skill", "year"]))
@@ -159,19 +223,22 @@ class Warehouse:
         return self.write("market_summary", market.summary_merge(self.table("market_summary"), batch))
 
     def purge_offers(self, as_of: dt.datetime) -> tuple[int, DataFrame]:
-        """Delete offers published before ``as_of`` minus six months and cascade to their links."""
-        from skillscope.plans.quality import purge_cutoff, purge_split
-        offers = self.table("job_offers")
-        doomed, kept = purge_split(offers, as_of)
+        """Delete offers published before ``as_of`` minus six months, with their links and first hits.
+
+        Later loads leave such offers out as well.
+        """
+        offers, key = self.table("job_offers"), ["external_id"]
+        doomed = materialize(offers.filter(~not_expired(purge_cutoff(as_of))).select(*key), "expired")
         n = doomed.count()
         # The count is recorded before anything is deleted.
         self.snap.append("purge_log", self.spark.range(1).select(
             F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("as_of"),
             purge_cutoff(as_of).alias("cutoff"), F.lit(n).cast("long").alias("deleted")))
-        kept = self.write("job_offers", kept)
-        self.write("job_offer_skills",
-                   self.table("job_offer_skills").join(kept.select("external_id"), "external_id", "left_semi"))
-        return n, kept
+        without = lambda stored, gone: stored.join(gone, key, "left_anti")
+        for table in ("first_hits", "job_offer_skills", "job_offers"):
+            if n and self.snap.exists(table):
+                self.snap.merge(table, doomed, key, without)
+        return n, self.table("job_offers")
 
     # ------------------------------------------------------------ one run
 
@@ -194,6 +261,7 @@ class Warehouse:
         if "summary" in chosen:
             self.refresh_summary(as_of)
             written.append("market_summary")
+        self.snap.release(TABLES)
         written.append(REJECTS)
         names = list(dict.fromkeys(written))
         counts = [(self.rejects() if n == REJECTS else self.table(n)).agg(
@@ -201,6 +269,12 @@ class Warehouse:
             for n in names]
         return reduce(DataFrame.unionByName, counts)
 
+    def refresh_from_files(self, files: LandedFiles, as_of: dt.datetime = market.DEFAULT_AS_OF) -> DataFrame:
+        """A refresh from landed files; those that could not be read are logged in ``unreadable_files``."""
+        report = self.refresh(files, as_of=as_of)
+        self.snap.append("unreadable_files", files.unreadable())
+        return report
+
     def _load(self, raw: RawTables, chosen: list[str]) -> list[str]:
         """Run the chosen loaders; name the tables they change."""
         written: list[str] = []
@@ -231,6 +305,14 @@ def _fresh(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, fresh_folder(spark, "warehouse"))
 
 
+def offers_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every offer over the collection runs, from a fresh warehouse."""
+    raw = RawTables(spark, base)
+    wh = _fresh(spark)
+    wh.store_offers(OfferBuild(raw.offer_responses, raw.departments))
+    return wh.refresh_history()
+
+
 def departments_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the department dimension once into a fresh warehouse; return the stored table."""
     return _fresh(spark).load_departments(RawTables(spark, base).departments)

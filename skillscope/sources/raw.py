@@ -83,12 +83,13 @@ def read_survey_csv_files(spark: SparkSession, paths: list[str], source_names: l
     Yearly files have different headers; one scan over all of them would
     assign values by position, so each file is scanned alone and the frames
     are stacked with ``unionByName(allowMissingColumns=True)``.  Standard CSV
-    quoting is used, so doubled quotes and embedded newlines survive.
+    quoting is used, so doubled quotes and embedded newlines survive.  An
+    empty cell is null, a quoted empty text is ''.
     """
     frames = []
     for path, name in zip(paths, source_names):
         df = (spark.read.option("header", "true").option("multiLine", "true")
-              .option("escape", '"').option("inferSchema", "false")
+              .option("escape", '"').option("inferSchema", "false").option("nullValue", "\x00")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .csv(path))
         keep = [c for c in schemas.SURVEY_COLUMNS if c in df.columns and c != "source_file"]

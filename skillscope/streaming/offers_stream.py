@@ -1,16 +1,15 @@
 """Streaming ingestion of job-search responses into job_offers and job_offer_skills.
 
-Responses are read with Structured Streaming and each micro-batch is merged
-into one state table with ``foreachBatch``:
-
-* ``first_hits`` holds the first hit of every offer id in every run, with the
-  aliases found in its text.  It is a minimum over the hit order, so merging
-  does not depend on the order of delivery: a response delivered twice or late,
-  or a micro-batch replayed after a restart, changes nothing.
-
-After each batch ``job_offers`` and ``job_offer_skills`` are rewritten from
-the state as new snapshots.  Progress (source offsets) lives in the
-checkpoint folder, so a stopped stream resumes where it left off.
+Responses are read with Structured Streaming and each micro-batch is loaded
+into warehouse tables with ``foreachBatch``.  Those tables are derived from the
+first hit of every offer in every run, a minimum that does not depend on the
+order of delivery: a response delivered twice or late, or a micro-batch
+replayed after a restart, changes nothing.
+
+The tables are kept in buckets of the offer id, so a micro-batch costs what
+its own offers' buckets hold, not the whole history.  Progress (source
+offsets) lives in the checkpoint folder, so a stopped stream resumes where it
+left off.
 """
 
 from __future__ import annotations
@@ -18,48 +17,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skillscope.operators import matching
-from skillscope.operators.snapshots import Snapshots
-from skillscope.plans import offers as op
+from skillscope.plans.offers import OfferBuild
+from skillscope.plans.warehouse import Warehouse
 from skillscope.session import fresh_folder
 from skillscope.sources import schemas
 from skillscope.sources.raw import RawTables
 
+
 class OfferStreamState:
-    """State tables of the offer stream under one shared folder."""
+    """The offer tables that a stream keeps current, under one shared folder."""
 
     def __init__(self, spark: SparkSession, root: str, departments: DataFrame, aliases: DataFrame):
-        self.spark = spark
-        self.snap = Snapshots(spark, root)
+        self.warehouse = Warehouse(spark, root)
         self.departments = departments
         self.aliases = aliases
-        self.lookup = matching.AliasLookup(aliases)
-
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return self.snap.read_or(name, self.spark.createDataFrame([], schema))
 
     def job_offers(self) -> DataFrame:
-        return self._table("job_offers", ", ".join(
-            f"{c} {t}" for c, t in zip(schemas.JOB_OFFER_COLUMNS, [
-                "string", "string", "string", "string", "string", "int", "int", "int",
-                "string", "string", "timestamp_ntz"])))
+        return self.warehouse.table("job_offers")
 
     def job_offer_skills(self) -> DataFrame:
-        return self._table("job_offer_skills", "external_id string, skill string")
-
-    # ------------------------------------------------------------ one micro-batch
+        return self.warehouse.table("job_offer_skills")
 
     def merge_batch(self, responses: DataFrame) -> None:
-        build = op.OfferBuild(responses, self.departments, self.aliases, self.lookup)
-        stored = self.snap.read("first_hits") if self.snap.exists("first_hits") else None
-        hits = self.snap.write("first_hits", op.merge_first_hits(stored, build.batches))
-        merged = build.over(hits)
-        self.snap.write("job_offers", merged.job_offers())
-        self.snap.write("job_offer_skills", merged.links())
+        """Load one micro-batch."""
+        self.warehouse.store_offers(OfferBuild(responses, self.departments, self.aliases))
 
 
 def start_offer_stream(spark: SparkSession, landing_folder: str, state: OfferStreamState,
-                       checkpoint: str, file_pattern: str | None = None, files_per_trigger: int = 1,
+                       checkpoint: str, file_pattern: str | None = None, files_per_trigger: int = 100,
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream over a landing folder of Parquet responses (optionally a file-name glob)."""
     reader = spark.readStream.schema(schemas.OFFER_RESPONSE).option("maxFilesPerTrigger", files_per_trigger)
@@ -79,7 +64,7 @@ def offers_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     state = OfferStreamState(spark, f"{root}/tables", raw.departments, raw.skill_aliases)
     # The table is one file or a folder of part files; a stream reads folders.
     table = f"{raw.base}/offer_responses.parquet"
-    folder = state.snap.is_folder(table)
+    folder = state.warehouse.snap.is_folder(table)
     query = start_offer_stream(spark, table if folder else raw.base, state, f"{root}/checkpoint",
                                file_pattern=None if folder else "offer_responses.parquet")
     query.awaitTermination()

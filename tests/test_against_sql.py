@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from compare import assert_same_rows, duck, duck_rows, spark_rows
@@ -27,7 +29,7 @@ JOBS = {
     "skills_by_salary": reports.skills_by_salary,
     "offers_by_location": reports.offers_by_location,
     "market_by_department": reports.market_by_department,
-    "jobs_search": reports.jobs_search,
+    "jobs_search": partial(reports.jobs_search, skill="%sql%", dept_code="75", limit=200),
     "cascade_delete": quality.cascade_delete,
     "offers_purge": quality.offers_purge,
     "survey_csv_scan": surveys.survey_csv_scan,

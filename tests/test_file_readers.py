@@ -44,9 +44,7 @@ def test_survey_files_are_stacked_by_header_name(spark, sf0001):
          .csv(path))
         paths.append(path)
     back = readers.read_survey_csv_files(spark, paths, names)
-    # A CSV cell cannot tell an empty text from a missing one: both read as null.
-    expected = [tuple(None if v == "" else v for v in r) for r in spark_rows(rows)]
-    assert_same_rows(spark_rows(back), expected)
+    assert_same_rows(spark_rows(back), spark_rows(rows))
 
 
 def test_html_files_read_as_whole_text(spark, sf0001):

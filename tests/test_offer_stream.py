@@ -34,7 +34,7 @@ def test_stream_equals_batch_load_across_restart(spark, sf001):
 
     def run_stream():
         state = OfferStreamState(spark, f"{work}/tables", raw.departments, raw.skill_aliases)
-        query = start_offer_stream(spark, f"{landing}/*", state, f"{work}/checkpoint")
+        query = start_offer_stream(spark, f"{landing}/*", state, f"{work}/checkpoint", files_per_trigger=1)
         query.awaitTermination()
         return state
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 import builders as b
@@ -13,26 +14,33 @@ from skillscope.operators import matching
 from skillscope.plans import offers as op
 
 
-@pytest.fixture(params=["inline", "join"])
-def lookup_mode(request, monkeypatch):
-    """Run each test with in-row matching and with the join-based fallback."""
-    if request.param == "join":
-        monkeypatch.setattr(matching, "MAX_INLINE_ALIASES", 0)
+@pytest.fixture(params=["broadcast", "shuffled"])
+def lookup_mode(request, monkeypatch, spark):
+    """Run each test with lookups that Spark broadcasts and with lookups that it shuffles."""
+    if request.param == "shuffled":
         monkeypatch.setattr(matching, "MAX_BROADCAST_ROWS", 1)
-    return request.param
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield request.param
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def build(spark, rows, pairs=b.ALIASES):
     return op.OfferBuild(b.responses(spark, rows), b.departments(spark), b.aliases(spark, pairs))
 
 
-def test_an_empty_alias_matches_nothing(spark):
-    aliases = b.aliases(spark, [("", "Nothing"), ("python", "Python")])
-    docs = spark.createDataFrame([(1, "(python)")], "id int, text string").withColumn("pieces", F.split("text", tx.TOKEN_SPLIT, -1))
-    in_row = docs.select(matching.AliasLookup(aliases).text_aliases(F.col("text"), F.col("pieces")))
-    assert in_row.first()[0] == ["python"]
-    joined = matching.match_text(docs, ["id"], "text", "pieces", aliases)
-    assert [r["skill"] for r in joined.collect()] == ["Python"]
+# Made-up aliases: words, phrases of several blanks, and phrases that begin or end with one.
+NAMES = ["", "python", "sql", "sql server", "c  d", "a b c d", " x", "y ", " ", "é à"]
+
+
+@pytest.mark.parametrize("names", [NAMES, NAMES[:6], NAMES[1:3]])
+def test_texts_are_matched_as_by_testing_every_alias(spark, lookup_mode, names):
+    texts = ["(python)", "mssql servers", "", " ", "a b c d", "a b c", "ac  d", "my x", "y z", "y", "é à é", "python sql server c  d", "x\ny "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    matcher = matching.TextMatcher(b.aliases(spark, [(n, f"<{n}>") for n in names]))
+    found = matcher.skills(docs, ["id"], F.col("text"), F.split("text", tx.TOKEN_SPLIT, -1)).distinct().collect()
+    split = lambda t: re.split(r"[\s\-/;,.()\[\]]+", t)
+    expected = [(i, f"<{n}>") for i, t in enumerate(texts) for n in names if n and (n in t if " " in n else n in split(t))]
+    assert sorted(tuple(r) for r in found) == sorted(expected)
 
 
 @pytest.mark.parametrize("title,skills", [
@@ -141,8 +149,3 @@ def test_every_offer_is_linked_or_unmatched(spark, sf001):
     unmatched = build_.unmatched().select("run_id", "external_id")
     assert batches.count() == linked.count() + unmatched.count()
     assert linked.join(unmatched, ["run_id", "external_id"]).count() == 0
-
-
-def test_fallback_mode_really_uses_joins(spark, lookup_mode):
-    lookup = matching.AliasLookup(b.aliases(spark))
-    assert lookup.inline is (lookup_mode == "inline")

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from skillscope.operators import matching
 from skillscope.plans import catalog, market, offers, quality, reports, surveys
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -64,12 +65,12 @@ def exchange_inputs(plan: str) -> list[str]:
 def test_offer_text_is_not_shuffled(spark, sf0001):
     from skillscope.sources.raw import RawTables
     raw = RawTables(spark, sf0001)
-    build = offers.OfferBuild(raw.offer_responses, raw.departments, raw.skill_aliases)
-    assert build.lookup.inline
-    inputs = exchange_inputs(plan_text(offers.run_batches(raw.offer_responses, build.lookup)))
-    # The aliases found travel inside the partial minimum of each run's first hits.
-    assert any("external_id" in line and "min#" in line for line in inputs)
-    assert not any("description" in line for line in inputs)
+    matcher = matching.TextMatcher(raw.skill_aliases)
+    inputs = exchange_inputs(plan_text(offers.with_skills(offers.run_batches(raw.offer_responses), raw.offer_responses, matcher)))
+    # A small landed table is spread over all tasks as it is read; behind that no text moves on.
+    inputs = [line for line in inputs if "_extract_" not in line]
+    assert any("external_id" in line and "position" in line for line in inputs)
+    assert not any(name in line for line in inputs for name in ("description", "text", "_after"))
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
