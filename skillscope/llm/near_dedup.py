@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 SKETCHES = 16
 KEPT_MINIMA = 4
-MORE_LEADS = 4
+EARLIER_MARKS = 32
 
 
 def occurrence_labels(grams: np.ndarray) -> np.ndarray:
@@ -180,10 +180,8 @@ def _link_buckets(texts: DataFrame, words: DataFrame, threshold: float) -> tuple
 
     First every text is aligned with its bucket's lead, the text that meets
     most others over all its buckets.  Among many variants of one text that is
-    the variant nearest to all others, so most are linked through it.  Then the texts of one
-    lead that are still apart from it elect a further lead among them, a few times over.
-
-    Texts of one lead that are still in different groups may be linked without any of these.  Such a pair has
+    the variant nearest to all others, so most are linked through it.  Texts of one lead that
+    are still in different groups may be linked without it.  Such a pair has
     nearly all shingles in common, so it shares one of the few that come first
     in an order that puts what the lead lacks in front.  Only pairs that meet
     there are aligned, if enough shingles are left from that place on: what the
@@ -194,31 +192,19 @@ def _link_buckets(texts: DataFrame, words: DataFrame, threshold: float) -> tuple
     first = shared.join(leads, "key").filter("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
     first = materialize(_aligned(materialize(first, "pairs"), words, threshold, with_marks=True), "aligned")
     links = first.filter("linked").select("a", "b")
-    reach = texts.select("id", "n", "reach")
-    grouped = lambda links: materialize(reach.join(materialize(connected_components(links), "groups"), "id", "left")
-                                        .select("id", "n", "reach", F.coalesce("component_id", "id").alias("g")), "texts")
-    texts = grouped(links)
-    for _ in range(MORE_LEADS):
-        own = first.select(F.col("a").alias("id"), F.col("b").alias("lead")).join(texts, "id")
-        apart = own.join(texts.select(F.col("id").alias("lead"), F.col("g").alias("lead_g")), "lead").filter("g <> lead_g")
-        further = materialize(apart.groupBy("lead").agg(F.min(F.struct(-F.col("reach"), "id", "g")).alias("f"))
-                              .select("lead", F.col("f.id").alias("b"), F.col("f.g").alias("b_g")), "leads")
-        pairs = materialize(own.join(further, "lead").filter("g <> b_g").select(F.col("id").alias("a"), "b").distinct(), "pairs")
-        found = materialize(_aligned(pairs, words, threshold).filter("linked").select("a", "b"), "links")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        texts = grouped(links)
+    groups = materialize(connected_components(links), "groups")
 
+    texts = materialize(texts.join(groups, "id", "left").select("id", "n", F.coalesce("component_id", "id").alias("g")), "texts")
     led = (first.select(F.col("a").alias("id"), F.col("b").alias("lead"), "marks", "new").join(texts, "id"))
     open_leads = materialize(led.groupBy("lead").agg(F.min("g").alias("g"), F.max("g").alias("h"))
                              .filter("g <> h").select("lead"), "open")
     marks = materialize(led.join(open_leads, "lead").join(texts.select(F.col("id").alias("lead"), F.col("g").alias("lead_g")), "lead")
-                        .select("lead", "id", "n", "g", "new", (F.col("g") != F.col("lead_g")).alias("apart"), F.posexplode("marks").alias("at", "mark"))
-                        .select("lead", "id", "n", "g", "apart", "mark", F.greatest(F.col("new") - F.col("at"), F.lit(0)).alias("new_left"),
+                        .select("lead", "id", "n", "g", "new", (F.col("g") != F.col("lead_g")).alias("apart"), "marks", F.posexplode("marks").alias("at", "mark"))
+                        .select("lead", "id", "n", "g", "apart", "mark", F.slice("marks", 1, F.least("at", F.lit(EARLIER_MARKS))).alias("earlier"), F.greatest(F.col("new") - F.col("at"), F.lit(0)).alias("new_left"),
                                 (F.col("n") - F.greatest("new", "at")).alias("led_left")), "marks")
     x, y = marks.filter("apart").alias("x"), marks.alias("y")
-    rest = x.join(y, ["lead", "mark"]).filter("x.g <> y.g and (x.id > y.id or not y.apart)").filter(
+    # A pair meets at each mark it shares; it is taken at the first, as far as the earliest marks tell.
+    rest = x.join(y, ["lead", "mark"]).filter("x.g <> y.g and (x.id > y.id or not y.apart) and not arrays_overlap(x.earlier, y.earlier)").filter(
         F.least("x.new_left", "y.new_left") + F.least("x.led_left", "y.led_left")
         >= threshold / (1 + threshold) * (F.col("x.n") + F.col("y.n")) - 1e-6)
     rest = materialize(rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct(), "pairs")
