@@ -1,12 +1,14 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Words become symbols (insult, threat, target, negation, report, other).  Three
-transducers read a clause's symbols: one marks insults and threats under a
-negation, one those inside reported speech, one those near a target.  Composed
-they are one machine, whose marks say in which setting a word stands.  A
-document is judged by the weights of its marked words in each setting, so the
-same word counts for more when it is aimed at somebody than when it is quoted
-or denied.
+Words become symbols (insult, threat verb, person, negation, report, other).
+Transducers rewrite a clause's symbols one after another: insults and threat
+verbs under a negation, then those inside reported speech, then insults that
+meet a person, then threat verbs that meet the person they are aimed at.
+Composed they are one machine, whose output says which pattern a clause
+matches.  A document is judged by the weights of its matched clauses in each
+pattern, so an insult counts for more when it is aimed at somebody than when
+it is quoted or denied, and a threat verb without anybody to suffer it counts
+for nothing.
 
 The closed word classes are listed below for four languages.  Insults are
 learned from labelled documents, as words or as word stems.
@@ -18,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,12 +37,26 @@ LEAST_EVIDENCE = 25.0  # five standard deviations
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
 STEMS = range(3, 9)
 
-THREATS = "kill hurt destroy beat burn hang shoot tuer frapper brûler töten schlagen verbrennen matar golpear quemar".split()
-TARGETS = "you your yours they them he she him her tu toi vous votre ils elles du dich dir euch sie ihr tú ti usted ustedes ellos ellas".split()
-NEGATIONS = "not never no isn aren wasn don doesn didn pas jamais aucun nicht nie kein keine nunca jamás tampoco".split()
+# Verbs of violence and the endings of their forms, by language.
+VERBS = {"en": "kill hurt destroy beat burn hang shoot stab", "fr": "tuer frapper brûler poignarder",
+         "de": "töten schlagen verbrennen erschießen", "es": "matar golpear quemar apuñalar"}
+ENDINGS = {"en": (0, "- s ed ing"), "fr": (2, "er e es ons ez ent erai era erons eront é"), "de": (2, "en e st est t et"),
+           "es": (2, "ar o as a an amos aré ará arán ado")}
+IRREGULAR = "shot hung hanged beaten stabbed stabbing schlägt schlug erschoss".split()
+THREATS = [verb[:len(verb) - cut] + end.strip("-") for lang, verbs in VERBS.items() for verb in verbs.split()
+           for cut, ends in [ENDINGS[lang]] for end in ends.split()] + IRREGULAR
+# Persons who can suffer a verb behind it, in front of it, or on either side; and other words for persons.
+BEHIND = "you them him her us toi moi lui eux ihn ihm ihnen usted ustedes ellos ellas ti".split()
+BEFORE = "te os lo los la las le les".split()
+EITHER = "vous nous dich euch sie uns".split()
+PERSONS = "your yours they he she their tu votre ils elles du dir ihr tú".split()
+NEGATIONS = "not never no isn aren wasn don doesn didn won pas jamais aucun nicht nie kein keine nunca jamás tampoco".split()
 REPORTS = "said says say told wrote quoted claimed called dit disait écrit déclaré sagte sagt schrieb behauptet dijo dice escribió".split()
-CLASSES = {**dict.fromkeys(THREATS, "t"), **dict.fromkeys(TARGETS, "y"), **dict.fromkeys(NEGATIONS, "n"), **dict.fromkeys(REPORTS, "r")}
-SETTINGS = "IANQ"  # plain, aimed at a target, negated, quoted
+CLASSES = {word: symbol for symbol, words in {"t": THREATS, "o": BEHIND, "c": BEFORE, "b": EITHER, "y": PERSONS, "n": NEGATIONS, "r": REPORTS}.items()
+           for word in words}
+SYMBOLS = "witocbynrNQAT"
+SETTINGS = "IANQ"  # a clause with a plain insult, an aimed insult or threat, a negated or a quoted one
+THREAT_WEIGHT = 5.0
 
 
 @dataclass(frozen=True)
@@ -74,24 +91,26 @@ class Transducer:
         return "".join(out)
 
 
-def within(trigger: str, reach: int, changes: dict[str, str], symbols: str) -> Transducer:
-    """Rewrites symbols that follow ``trigger`` by at most ``reach`` words."""
-    return Transducer(0, {(left, s): (reach if s == trigger else max(left - 1, 0), changes.get(s, s) if left else s)
-                          for left in range(reach + 1) for s in symbols})
+def within(triggers: str, reach: int, changes: dict[str, str]) -> Transducer:
+    """Rewrites symbols that follow one of ``triggers`` by at most ``reach`` words."""
+    return Transducer(0, {(left, s): (reach if s in triggers else max(left - 1, 0), changes.get(s, s) if left else s)
+                          for left in range(reach + 1) for s in SYMBOLS})
 
 
 def clause_grammar() -> Transducer:
-    negated = within("n", 3, {"i": "N", "t": "N"}, "wityrn")
-    quoted = within("r", 12, {"i": "Q", "t": "Q", "N": "Q"}, "wityrnN")
-    aimed = within("y", 6, {"i": "A", "t": "A"}, "wityrnNQ")
-    return aimed.after(quoted.after(negated))
+    """All patterns as one machine; A marks an aimed insult, T a threat."""
+    persons = "yocb"
+    steps = [within("n", 3, {"i": "N", "t": "N"}), within("r", 12, {"i": "Q", "t": "Q", "N": "Q"}),
+             within("t", 2, {"o": "T", "b": "T"}), within("cb", 1, {"t": "T"}),
+             within(persons, 6, {"i": "A"}), within("i", 6, dict.fromkeys(persons, "A"))]
+    return reduce(lambda machine, step: step.after(machine), steps)
 
 
 class Lexicon(dict):
     """Word -> (symbol, weight); unknown words are looked up by stem and remembered."""
 
     def __init__(self, terms: dict[str, float]) -> None:
-        super().__init__({word: (symbol, 1.0) for word, symbol in CLASSES.items()} | {c: (".", 0.0) for c in ".!?;\n"})
+        super().__init__({word: (symbol, 0.0) for word, symbol in CLASSES.items()} | {c: (".", 0.0) for c in ".!?;\n"})
         self.stems = {t[:-1]: w for t, w in terms.items() if t[-1] == "*"}
         self.update({t: ("i", w) for t, w in terms.items() if t[-1] != "*"})
         self.lengths = sorted({len(s) for s in self.stems})
@@ -105,20 +124,29 @@ class Lexicon(dict):
         return found
 
 
+def clause_pattern(marks: str) -> str | None:
+    """What a clause says, from the marks that the grammar wrote; None if it matches no pattern."""
+    if "T" in marks or "A" in marks:
+        return "A"
+    return next((pattern for mark, pattern in (("i", "I"), ("Q", "Q"), ("N", "N")) if mark in marks), None)
+
+
 def clause_features(text: str, lexicon: Lexicon, grammar: Transducer) -> list[float]:
-    """What the grammar finds: weights by setting, number of hits, their density, the largest weight."""
+    """Weights of matched clauses by pattern, and the number, density and greatest weight of those that attack."""
     tokens = TOKEN.findall(text.lower())
     known = [lexicon[t] for t in tokens]
     symbols = "".join([s for s, _ in known])
     sums, hits, most = dict.fromkeys(SETTINGS, 0.0), 0, 0.0
     for clause in re.finditer(r"[^.]*[it][^.]*", symbols):
         marks = grammar.run(clause[0])
-        for i, mark in enumerate(marks, clause.start()):
-            if mark in "itANQ":
-                weight = known[i][1]
-                sums["I" if mark in "it" else mark] += weight
-                hits += 1
-                most = max(most, weight)
+        if pattern := clause_pattern(marks):
+            weights = [w for _, w in known[clause.start():clause.end()] if w]
+            weight = sum(weights) + THREAT_WEIGHT * marks.count("T")
+            sums[pattern] += weight
+            if pattern in "IA":
+                hits += max(len(weights), 1)
+                most = max(most, *weights, THREAT_WEIGHT * ("T" in marks))
+    sums["I"] += sums["A"]  # an aimed insult is one, and more
     words = len(tokens) - symbols.count(".")
     return [*(float(np.log1p(v)) for v in sums.values()), float(np.log1p(hits)),
             float(np.log1p(1000 * hits / (words + 50))), most, float(hits > 0)]
@@ -176,7 +204,7 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
 
 
 def score_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add to every document its toxicity score (0 to 1) and hits (words that the grammar marked).
+    """Add to every document its toxicity score (0 to 1) and hits (insults and threats in clauses that attack).
 
     ``sample`` holds the labelled documents to learn from (id, text, label), a
     bounded number.  The score is at least 0.5 for documents judged toxic.
@@ -196,7 +224,9 @@ def score_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", t
     if len(fitted) and 0 < fitted[:, 0].mean() < 1:
         weights = fit_logistic(fitted[:, 1:], fitted[:, 0])
         margins = fitted[:, 1:] @ weights[:-1]
-        model = weights[:-1], best_cut(margins, fitted[:, 0])
+        # A text in which nothing was found is never judged toxic.
+        silent = float(np.array(clause_features("", Lexicon(terms), clause_grammar())) @ weights[:-1])
+        model = weights[:-1], max(best_cut(margins, fitted[:, 0]), silent + 1e-3)
 
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         lexicon, grammar = Lexicon(terms), clause_grammar()

@@ -258,3 +258,19 @@ def test_vectors_match_all_pairs(spark):
     assert near.any() and all(found[i]["n_links"] == near[i].sum() for i in range(125))
     assert all(found[i]["component_id"] <= min(np.flatnonzero(near[i]), default=i) for i in range(125))
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(900, 906))
+
+
+@pytest.mark.parametrize("clause, pattern", [
+    ("I will kill you", "A"), ("he killed them", "A"), ("je vais te tuer", "A"), ("wir schlagen dich", "A"), ("you are a zzblork", "A"),
+    ("zzblork that you are", "A"), ("such a zzblork", "I"), ("you are not a zzblork", "N"), ("he said you are a zzblork", "Q"),
+    ("they never killed you", "N"), ("beat the eggs and hang the ham for your dinner", None), ("the photo shoot was calm", None)])
+def test_clauses_match_patterns(clause, pattern):
+    lexicon = toxicity.Lexicon({"zzblork": 5.0})  # a made-up insult
+    symbols = "".join(lexicon[w][0] for w in clause.lower().split())
+    assert toxicity.clause_pattern(toxicity.clause_grammar().run(symbols)) == pattern
+
+
+def test_without_learned_insults_nothing_is_toxic_but_threats(spark):
+    docs = corpus(spark, ["calm words", None, "we met"] * 5)
+    sample = spark.createDataFrame([(i, "calm words", int(i == 0)) for i in range(9)], "id long, text string, label int")
+    assert all(r["score"] < 0.5 for r in toxicity.score_toxicity(docs, sample).collect())
