@@ -22,7 +22,7 @@ TOKEN_SPLIT = rf"[{WS_CLASS}\-/;,.()\[\]]+"
 SALARY_RANGE = r"(?U)(\d+(?:\.\d+)?)\s*Euros?\s*à\s*(\d+(?:\.\d+)?)"
 
 # ISO local date-time with optional fraction and an ignored zone suffix.
-ISO_LOCAL = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?$"
+ISO_LOCAL = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?\z"
 
 # A decimal number with optional sign, fraction and exponent.
 DECIMAL_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
@@ -92,7 +92,7 @@ def like_regex(pattern: str) -> str:
             out.append(ch)
         else:
             out.append(f"\\x{{{ord(ch):x}}}")
-    return "(?s)^" + "".join(out) + "$"
+    return "(?s)^" + "".join(out) + r"\z"
 
 
 def ilike(c: Column, pattern: str) -> Column:

@@ -89,8 +89,12 @@ def distinct_details(details: DataFrame) -> DataFrame:
 
 
 def extract_tags(details: DataFrame) -> DataFrame:
-    """Skill tags of each detail page's warning callout, in order."""
-    return distinct_details(details).select("slug", "html").mapInPandas(_tags_of_pages, TAG_SCHEMA)
+    """Skill tags of each detail page's warning callout, in order.
+
+    Copies of a page give the same tags, which are dropped behind the walk:
+    no page is shuffled.
+    """
+    return details.select("slug", "html").mapInPandas(_tags_of_pages, TAG_SCHEMA).dropDuplicates(["slug", "tag_pos"])
 
 
 def tag_key(tag) -> F.Column:

@@ -10,6 +10,7 @@ map-side partial step of each aggregate.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,27 +119,40 @@ class MarketBuild:
         self.offers = offers or OfferBuild(raw.offer_responses, raw.departments, raw.skill_aliases)
         self.surveys = surveys or SurveyBuild(raw.survey_rows, raw.skill_aliases)
         self.catalog = catalog or CatalogBuild(raw.catalog_pages, raw.detail_pages, raw.skill_aliases)
-        self._skills = None
+        self._written: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A table that several results read, written at its first use."""
+        if name not in self._written:
+            self._written[name] = materialize(make(), name)
+        return self._written[name]
+
+    def job_offers(self) -> DataFrame:
+        return self._once("job-offers", self.offers.job_offers)
+
+    def offer_links(self) -> DataFrame:
+        return self._once("offer-links", self.offers.links)
+
+    def course_links(self) -> DataFrame:
+        return self._once("course-links", self.catalog.links)
 
     def restricted(self, first: int | None = None, last: int | None = None) -> "MarketBuild":
         """The same warehouse with offers of a range of collection runs only."""
         return MarketBuild(self.raw, self.offers.runs(first, last), self.surveys, self.catalog)
 
     def registered_skills(self) -> DataFrame:
-        names = (self.offers.links().select("skill")
+        names = (self.offer_links().select("skill")
                  .unionByName(self.surveys.skill_names())
-                 .unionByName(self.catalog.links().select("skill")))
+                 .unionByName(self.course_links().select("skill")))
         return register(empty_skills(self.raw.spark), names)
 
     def skills(self) -> DataFrame:
-        """The categorized skills, written once: reports join them several times."""
-        if self._skills is None:
-            self._skills = materialize(categorize(self.registered_skills(), self.raw.category_rules), "skills")
-        return self._skills
+        """The categorized skills."""
+        return self._once("skills", lambda: categorize(self.registered_skills(), self.raw.category_rules))
 
     def summary(self) -> DataFrame:
-        return summary(self.skills(), self.offers.job_offers(), self.offers.links(),
-                       self.catalog.links(), self.surveys.stats(), self.raw.departments)
+        return self._once("summary", lambda: summary(
+            self.skills(), self.job_offers(), self.offer_links(), self.course_links(), self.surveys.stats(), self.raw.departments))
 
 
 # ---------------------------------------------------------------- queries
@@ -160,13 +174,13 @@ def skills_categorize(spark: SparkSession, base: str) -> DataFrame:
 def skill_link_counts(spark: SparkSession, base: str) -> DataFrame:
     """Linked offers and linked courses of every skill."""
     m = _build(spark, base)
-    return link_counts(m.skills(), m.offers.links(), m.catalog.links())
+    return link_counts(m.skills(), m.offer_links(), m.course_links())
 
 
 def skill_top_department(spark: SparkSession, base: str) -> DataFrame:
     """Each skill's busiest department with its name and population."""
     m = _build(spark, base)
-    return top_department(m.skills(), m.offers.job_offers(), m.offers.links(), m.raw.departments)
+    return top_department(m.skills(), m.job_offers(), m.offer_links(), m.raw.departments)
 
 
 def market_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -66,11 +66,11 @@ def metrics(m: MarketBuild) -> DataFrame:
     """Coverage counts of one full load per source."""
     hits = distinct_hits(m.raw.offer_responses, ("id",))
     usable = F.col("id").isNotNull() & (F.col("id") != "")
-    offers = m.offers.job_offers()
-    links = m.offers.links()
+    offers = m.job_offers()
+    links = m.offer_links()
     linked = links.select("external_id").distinct().withColumn("_linked", F.lit(True))
     trainings = m.catalog.trainings()
-    course_linked = m.catalog.links().select("url").distinct().withColumn("_linked", F.lit(True))
+    course_linked = m.course_links().select("url").distinct().withColumn("_linked", F.lit(True))
     with_links = trainings.join(course_linked, "url", "left")
     titled = F.col("title").isNotNull() & (F.col("title") != "")
     summary = m.summary()

@@ -134,31 +134,23 @@ def unmatched_tokens(tokens: DataFrame, aliases: DataFrame) -> DataFrame:
     return keyed.join(lookup, "_key", "left_anti").drop("_key")
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """Lines whose ResponseId is a number of the line itself, so that repeated lines differ."""
+    return lines.withColumn("ResponseId", F.monotonically_increasing_id().cast("string"))
+
+
 # ---------------------------------------------------------------- aggregates
 
 def usage_by_respondent(latest_tokens_matched: DataFrame, year: int = LATEST_YEAR) -> DataFrame:
     """Respondents per skill and their mean salary, one weight per respondent.
 
-    A respondent is a CSV line; repeated lines are exact copies sharing
-    (source_file, ResponseId), so each line key is reduced to one row per
-    skill with its number of copies, and every copy counts again.  The first
-    grouping shuffles on the line key; the second reuses that partitioning
-    and the per-skill totals combine map-side before the final shuffle.
+    A respondent is a CSV line, also a repeated one; ``line`` numbers them.
+    All tokens of a line are read by one task, so its repeated skills are
+    dropped before anything is shuffled.
     """
-    by_line = latest_tokens_matched.repartition("source_file", "ResponseId")
-    per_line = by_line.groupBy("source_file", "ResponseId", "skill", "column", "token_pos").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("salary_usd").alias("salary_usd"))
-    per_line_skill = per_line.groupBy("source_file", "ResponseId", "skill").agg(
-        F.max("copies").alias("copies"), F.first("salary_usd").alias("salary_usd"))
-    salaried = F.when(F.col("salary_usd").isNotNull(), F.col("copies"))
-    agg = per_line_skill.groupBy("skill").agg(
-        F.sum("copies").alias("usage_count"),
-        F.sum(F.col("salary_usd") * F.col("copies")).alias("_pay"),
-        F.sum(salaried).alias("_paid"))
-    return agg.select(
-        "skill", F.lit(year).cast("int").alias("year"),
-        F.col("usage_count").cast("long").alias("usage_count"),
-        F.round(F.col("_pay") / F.col("_paid"), 2).alias("avg_salary_usd"))
+    users = latest_tokens_matched.groupBy("line", "skill").agg(F.first("salary_usd").alias("salary_usd"))
+    return users.groupBy("skill").agg(F.count("*").alias("usage_count"), F.round(F.avg("salary_usd"), 2).alias("avg_salary_usd")).select(
+        "skill", F.lit(year).cast("int").alias("year"), "usage_count", "avg_salary_usd")
 
 
 def usage_by_mention(archive_tokens_matched: DataFrame) -> DataFrame:
@@ -215,6 +207,11 @@ class SurveyBuild:
         only_latest = union_years(self.archive.limit(0), self.latest)
         return explode_tokens(unpivot_cells(only_latest))
 
+    def respondent_tokens(self) -> DataFrame:
+        """Tokens of the latest edition with the number of their ``line``."""
+        only_latest = union_years(self.archive.limit(0), self.latest)
+        return explode_tokens(unpivot_cells(numbered(only_latest))).withColumnRenamed("ResponseId", "line")
+
     def archive_tokens(self) -> DataFrame:
         """Tokens of the archive files only, planned from their own scan."""
         return explode_tokens(unpivot_cells(union_years(self.archive, self.latest.limit(0))))
@@ -226,7 +223,7 @@ class SurveyBuild:
         """Per-skill respondents of the latest edition, checkpointed once (one row per skill)."""
         if self._latest_stats is None:
             self._latest_stats = materialize(
-                usage_by_respondent(matched_tokens(self.latest_tokens(), self.aliases)), "survey-latest")
+                usage_by_respondent(matched_tokens(self.respondent_tokens(), self.aliases)), "survey-latest")
         return self._latest_stats
 
     def archive_stats(self) -> DataFrame:
@@ -270,9 +267,8 @@ def usage_growth(lines: DataFrame, aliases: DataFrame) -> DataFrame:
                   (before["year"], now["year"], before["year"], shared, False, before["lines"])]
     roles = lines.sparkSession.createDataFrame(
         roles, "year int, for_year int, previous_year int, shared int, current boolean, lines long")
-    numbered = lines.withColumn("ResponseId", F.monotonically_increasing_id().cast("string"))
     bit = F.element_at(F.create_map(*(F.lit(x) for i, c in enumerate(columns) for x in (c, 1 << i))), F.col("column"))
-    users = matched_tokens(explode_tokens(unpivot_cells(numbered)), aliases).groupBy("ResponseId", "year", "skill").agg(
+    users = matched_tokens(explode_tokens(unpivot_cells(numbered(lines))), aliases).groupBy("ResponseId", "year", "skill").agg(
         F.bit_or(bit).alias("columns"))
     counted = users.groupBy("year", "skill", "columns").agg(F.count("*").alias("users"))
     found = counted.join(matching.bounded_broadcast(roles), "year").filter(F.col("columns").bitwiseAND(F.col("shared")) != 0)

@@ -50,6 +50,7 @@ def test_tokens_keep_colons_plus_and_hash(spark):
     ("2025-02-30T10:00:00Z", None),
     ("", None),
     (None, None),
+    ("2025-01-02T03:04:05Z\n", None),
 ])
 def test_iso_local_timestamp(spark, text, expected):
     assert one(spark, text, tx.iso_local_timestamp) == expected
@@ -74,7 +75,7 @@ def test_first_two_chars(spark, code, expected):
     ("%sql%", "PostgreSQL", True), ("%sql%", "SQL Server", True), ("%sql%", "Python", False),
     ("python%", "Python", True), ("python%", "IPython", False), ("p_thon", "Python", True),
     ("c++", "C++", True), ("c+", "C++", False), ("a.b", "axb", False), ("(x)", "(X)", True),
-    ("100%", "100 percent", True), ("\\d", "\\D", True),
+    ("100%", "100 percent", True), ("\\d", "\\D", True), ("sql", "SQL\n", False),
 ])
 def test_ilike_without_escape(spark, pattern, value, expected):
     assert one(spark, value, lambda c: tx.ilike(c, pattern)) is expected
