@@ -62,7 +62,7 @@ class LandedFiles(RawTables):
     def offer_responses(self) -> DataFrame:
         if self._responses is None:
             return self._empty("offer_responses")
-        return self._responses.filter("_corrupt_record is null").drop("_corrupt_record", "_path")
+        return self._responses.filter("_corrupt_record is null").select(*schemas.OFFER_RESPONSE.names)
 
     @cached_property
     def _surveys(self) -> tuple[DataFrame, list[tuple[str, str]]]:
