@@ -55,41 +55,42 @@ class TextMatcher:
         self.index = parts.select(key.alias("_key"), "head", "tail", "skill")
         # How far phrases reach behind their first blank, and whether any begins or ends with it.
         shape = parts.filter("phrase").agg(
-            F.coalesce(F.max(F.size(F.split("tail", " ", -1))), F.lit(0)).alias("words"),
+            F.max(F.length("tail")).alias("reach"),
             *(F.coalesce(F.bool_or(c), F.lit(False)).alias(name) for name, c in (
                 ("bare", (F.col("head") == "") & (F.col("tail") == "")), ("begins", F.col("head") == ""), ("ends", F.col("tail") == ""))))
-        self.words, self.bare, self.begins, self.ends = shape.first()
-
-    def _places(self, text: Column, pieces: Column) -> Column:
-        """What a text offers to the index: its tokens, and its blanks with the text around them."""
-        tokens = F.transform(F.array_distinct(pieces), lambda p: F.struct(p.alias("key"), F.lit("").alias("before"), F.lit("").alias("after")))
-        if not self.words:
-            return tokens
-
-        def around(words: Column) -> Column:
-            blanks = F.slice(words, 1, F.size(words) - 1)
-            reach = lambda i: F.array_join(F.slice(words, i + 2, self.words), " ")
-            return F.transform(blanks, lambda before, i: F.struct(before.alias("before"), reach(i).alias("after")))
-
-        def keyed(key) -> Column:
-            return F.transform(around(F.split(text, " ", -1)), lambda p: F.struct(
-                key(F.right(p["before"], F.lit(1)), F.left(p["after"], F.lit(1))).alias("key"), p["before"].alias("before"), p["after"].alias("after")))
-
-        offered = [tokens, keyed(lambda x, y: F.concat(x, F.lit(" "), y))]
+        self.reach, self.bare, self.begins, self.ends = shape.first()
+
+    def _keys(self) -> Column:
+        """What one place of a text offers to the index: a token, and a blank with the text around it."""
+        nothing = F.lit("")
+        offer = lambda key, before, after: F.struct(key.alias("key"), before.alias("before"), after.alias("after"))
+        token = offer(F.col("_place.token"), nothing, nothing)
+        if self.reach is None:
+            return F.array(token)
+        before, after = F.col("_place.before"), F.col("_place.after")
+        x, blank, y = F.right(before, F.lit(1)), F.lit(" "), F.left(after, F.lit(1))
+        keys = [F.concat(x, blank, y)]
         if self.begins:
-            offered.append(keyed(lambda x, y: F.concat(F.lit(" "), y)))
+            keys.append(F.concat(blank, y))
         if self.ends:
-            offered.append(keyed(lambda x, y: F.concat(x, F.lit(" "))))
+            keys.append(F.concat(x, blank))
         if self.bare:
-            offered.append(keyed(lambda x, y: F.lit(" ")))
-        return F.concat(*offered)
+            keys.append(F.when(after.isNotNull(), blank))
+        return F.array(token, *(offer(k, before, after) for k in keys))
 
     def skills(self, docs: DataFrame, keys: list[str], text: Column, pieces: Column) -> DataFrame:
         """Rows (keys, skill) for the skills named in each lower-cased text; a skill may come more than once.
 
-        ``pieces`` are the tokens of the text.
+        ``pieces`` are the tokens of the text.  Each text is cut once, so the
+        work grows with its length.
         """
-        offered = docs.select(*keys, F.explode(self._places(text, pieces)).alias("_at")).select(
+        places = [F.array_distinct(pieces).alias("token")]
+        if self.reach is not None:
+            # The word before each blank, and as much of the text behind the blank as the longest phrase needs.
+            behind = F.regexp_extract_all(text, F.lit(f"(?s) (?=(.{{0,{self.reach}}}))"), F.lit(1))
+            places += [F.split(text, " ", -1).alias("before"), behind.alias("after")]
+        placed = docs.select(*keys, F.explode(F.arrays_zip(*places)).alias("_place"))
+        offered = placed.select(*keys, F.explode(self._keys()).alias("_at")).select(
             *keys, F.col("_at.key").alias("_key"), F.col("_at.before").alias("_before"), F.col("_at.after").alias("_after"))
         found = offered.join(self.index, "_key").filter(F.col("_before").endswith(F.col("head")) & F.col("_after").startswith(F.col("tail")))
         return found.select(*keys, "skill")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skillscope.operators.spread import spread
 from skillscope.plans.offers import OfferBuild
 from skillscope.plans.warehouse import Warehouse
 from skillscope.session import fresh_folder
@@ -40,7 +41,7 @@ class OfferStreamState:
 
     def merge_batch(self, responses: DataFrame) -> None:
         """Load one micro-batch."""
-        self.warehouse.store_offers(OfferBuild(responses, self.departments, self.aliases))
+        self.warehouse.store_offers(OfferBuild(spread(responses), self.departments, self.aliases))
 
 
 def start_offer_stream(spark: SparkSession, landing_folder: str, state: OfferStreamState,

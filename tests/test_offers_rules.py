@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 
 import pytest
 import builders as b
@@ -43,6 +44,15 @@ def test_texts_are_matched_as_by_testing_every_alias(spark, lookup_mode, names):
     assert sorted(tuple(r) for r in found) == sorted(expected)
 
 
+def test_matching_grows_with_the_length_of_a_text_and_not_with_its_square(spark):
+    docs = spark.createDataFrame([(1, "a made-up text, " * 100_000 + "sql server")], "id int, text string")
+    matcher = matching.TextMatcher(b.aliases(spark))
+    started = time.monotonic()
+    found = matcher.skills(docs, ["id"], F.col("text"), F.split("text", tx.TOKEN_SPLIT, -1)).distinct().collect()
+    assert {r["skill"] for r in found} == {"SQL", "SQL Server"}
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize("title,skills", [
     ("Python/SQL (py)", {"Python", "SQL"}),
     ("Microsoft SQL Server", {"SQL", "SQL Server"}),
