@@ -32,6 +32,10 @@ LINE_COLUMNS = ["source_file", "year", "ResponseId", *schemas.ARCHIVE_SKILL_COLU
                 schemas.SALARY_COLUMN]
 
 
+# Survey lines whose skills one task groups.
+LINES_PER_TASK = 100_000
+
+
 # ---------------------------------------------------------------- scans
 
 def latest_lines(rows: DataFrame, latest_file: str = LATEST_FILE,
@@ -268,8 +272,10 @@ def usage_growth(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     roles = lines.sparkSession.createDataFrame(
         roles, "year int, for_year int, previous_year int, shared int, current boolean, lines long")
     bit = F.element_at(F.create_map(*(F.lit(x) for i, c in enumerate(columns) for x in (c, 1 << i))), F.col("column"))
-    users = matched_tokens(explode_tokens(unpivot_cells(numbered(lines))), aliases).groupBy("ResponseId", "year", "skill").agg(
-        F.bit_or(bit).alias("columns"))
+    # Nearly every (line, skill) is a group of its own; more lines are dealt over more tasks, so none holds more groups.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, sum(a["lines"] for a in asked) // LINES_PER_TASK)
+    named = matched_tokens(explode_tokens(unpivot_cells(numbered(lines))), aliases).select("ResponseId", "year", "skill", bit.alias("bit"))
+    users = named.repartition(tasks, "ResponseId").groupBy("ResponseId", "year", "skill").agg(F.bit_or("bit").alias("columns"))
     counted = users.groupBy("year", "skill", "columns").agg(F.count("*").alias("users"))
     found = counted.join(matching.bounded_broadcast(roles), "year").filter(F.col("columns").bitwiseAND(F.col("shared")) != 0)
     share = lambda now: F.coalesce(F.sum(F.when(F.col("current") == now, F.col("users"))) / F.max(F.when(F.col("current") == now, F.col("lines"))), F.lit(0.0))

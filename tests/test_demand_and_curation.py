@@ -6,6 +6,7 @@ All skills, courses and answers are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -113,3 +114,15 @@ def test_growth_compares_shared_questions_of_neighbouring_editions(spark):
     assert found.keys() == expected.keys()
     for key, values in expected.items():
         assert found[key] == pytest.approx(values)
+
+
+def test_skills_of_more_survey_lines_are_grouped_by_more_tasks(spark, monkeypatch):
+    # Made-up answers.
+    rows = [{"source_file": f"archive/devsurvey_{year}_public.csv", "ResponseId": str(i), "LanguageHaveWorkedWith": "Python;py"}
+            for year in (2022, 2023) for i in range(30)]
+    build = surveys.SurveyBuild(b.survey(spark, rows), b.aliases(spark))
+    monkeypatch.setattr(surveys, "LINES_PER_TASK", 2)
+    growth = surveys.usage_growth(build.lines, build.aliases)
+    plan = growth._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(ResponseId#\d+, 30\), REPARTITION_BY_NUM", plan)
+    assert [tuple(r) for r in growth.collect()] == [("Python", 2023, 2022, 1.0, 1.0, 0.0)]
