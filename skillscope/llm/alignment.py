@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillscope.llm.blocks import BLOCK_BYTES, corpus_totals, merge_codes, ragged, sums_of, with_answers
+from skillscope.llm.blocks import BLOCK_BYTES, BLOCKS_AT_ONCE, corpus_totals, merge_codes, ragged, sums_of, with_answers
 from skillscope.llm.encoders import ByteEncoder, PieceEncoder
 from skillscope.llm.text_batches import mix, row_chunks
 from skillscope.operators.materialize import materialize
@@ -195,7 +195,7 @@ def align_tokenizers(docs: DataFrame, byte_file: str | None = None, piece_file:
     packed = ", ".join(f"{c} binary" for c in PACKED)
     blocks = materialize(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _block_builder(byte_file, piece_file), f"block long, ids array<{kind}>, {packed}, pairs array<long>, counts array<long>"),
-        "token-blocks")
+        "token-blocks", BLOCKS_AT_ONCE)
     totals = materialize(corpus_totals(blocks, "pairs", "counts").withColumn("b", F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))), "pairs")
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
     facts = materialize(totals.join(highest, "b").select("key", "total", (F.col("total") == F.col("highest")).alias("best")), "pairs")

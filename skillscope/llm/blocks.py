@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from skillscope.operators.materialize import materialize
 
 BLOCK_BYTES = 4 << 20
+# Blocks that a task holds at a time, about.
+BLOCKS_AT_ONCE = 2
 
 
 def merge_codes(keys: list[np.ndarray], codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,9 +53,12 @@ def with_answers(blocks: DataFrame, keys: str, facts: DataFrame) -> DataFrame:
     """Blocks with ``found``: the row of ``facts`` (key, ...) for each of the block's keys, in their order.
 
     ``facts`` needs one row for every key.  A key's rows are as many as the
-    blocks that have it, which Spark can split in the join.
+    blocks that have it, which Spark can split in the join.  Blocks are dealt
+    over more tasks as they become more, so a task's memory does not grow.
     """
+    tasks = max(1, blocks.count() // BLOCKS_AT_ONCE)
     asked = blocks.select("block", F.explode(keys).alias("key"))
     found = asked.join(facts, "key").groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("key", *(c for c in facts.columns if c != "key")))).alias("found"))
-    return blocks.join(materialize(found, "answers"), "block", "left")
+    answers = materialize(found, "answers", BLOCKS_AT_ONCE)
+    return blocks.repartition(tasks, "block").join(answers.repartition(tasks, "block"), "block", "left")

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillscope.llm.blocks import BLOCK_BYTES, corpus_totals, merge_codes, sums_of, with_answers
+from skillscope.llm.blocks import BLOCK_BYTES, BLOCKS_AT_ONCE, corpus_totals, merge_codes, sums_of, with_answers
 from skillscope.llm.text_batches import WordHasher, mix, text_chunks
 from skillscope.operators.materialize import materialize
 
@@ -219,7 +219,7 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = CONTEXT_WORDS, id_c
     packed = ", ".join(f"{c} binary" for c in PACKED)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = materialize(rows.mapInArrow(
-        _word_blocks, f"block long, ids array<{kind}>, {packed}, words array<long>, counts array<long>"), "word-blocks")
+        _word_blocks, f"block long, ids array<{kind}>, {packed}, words array<long>, counts array<long>"), "word-blocks", BLOCKS_AT_ONCE)
     totals = materialize(corpus_totals(blocks, "words", "counts"), "words")
     sums = totals.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("n"), F.count_if(F.col("total") > 0).alias("words")).first()
     levels = learn_tree(blocks, totals, sums["n"], sums["words"], depth)

@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from skillscope.session import fresh_folder
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", rows_at_once: int | None = None) -> DataFrame:
+    """Write a result and read it back.
+
+    Tasks write and read a row group in one piece, and look at its size only
+    after a hundred rows.  Where rows have megabytes, ``rows_at_once`` is the
+    most that a row group may hold.
+    """
     path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write
+    if rows_at_once:
+        writer = writer.option("parquet.block.row.count.limit", rows_at_once).option("parquet.page.size.row.check.min", 1)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
