@@ -10,11 +10,23 @@ each of its blanks, and only phrases that agree there are compared in full.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup that is shipped whole to every task.
 MAX_BROADCAST_ROWS = 200_000
+# Size of the tables that tell which places of a text may name a skill.
+MARKS = 1 << 16
+TEXTS_AT_ONCE = 256
+
+
+def _mark(key: Column) -> Column:
+    """A key's place in the table, from 1."""
+    return (F.pmod(F.xxhash64(key), F.lit(MARKS)) + 1).cast("int")
 
 
 def row_count_at_most(df: DataFrame, bound: int) -> tuple[bool, int]:
@@ -37,12 +49,61 @@ def match_tokens(df: DataFrame, token_col: str, aliases: DataFrame,
     return df.join(lookup, F.col(token_col) == F.col("_alias"), "inner").drop("_alias")
 
 
+def _near_blanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of phrases (head, tail): which bytes next to their first blank count, and the place of these bytes in the table."""
+    for batch in batches:
+        masks, marks = [], []
+        for head, tail in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            before, after = head.encode()[-4:], tail.encode()[:4]
+            window = int.from_bytes(before.rjust(4, b"\0") + after.ljust(4, b"\0"), "little")
+            masks.append((b"\xff" * len(before)).rjust(4, b"\0") + (b"\xff" * len(after)).ljust(4, b"\0"))
+            marks.append(int(_window_marks(np.array([window], np.uint64))[0]))
+        yield pa.RecordBatch.from_arrays([pa.array(masks, pa.binary()), pa.array(marks, pa.int32())], ["mask", "mark"])
+
+
+def _window_marks(windows: np.ndarray) -> np.ndarray:
+    return (windows * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+
+
+def _phrase_finder(masks: list[int], table: np.ndarray, head_bytes: int, tail_bytes: int):
+    """A column function: the blanks of each text at which a phrase may stand, with the text around them."""
+    def places(texts: list[bytes]) -> list[list[dict]]:
+        joined = b"\n\n\n\n" + b"\n".join(texts) + b"\n\n\n\n"
+        data = np.frombuffer(joined, np.uint8)
+        ends = np.cumsum([len(t) + 1 for t in texts]) + 3
+        four = np.ndarray(len(data) - 3, "<u4", joined, strides=(1,))
+        at = np.flatnonzero(data == 32)
+        windows = four[at - 4].astype(np.uint64) | four[at + 1].astype(np.uint64) << np.uint64(32)
+        held = np.zeros(len(at), bool)
+        for mask in masks:
+            held |= table[_window_marks(windows & np.uint64(mask))]
+        found = [[] for _ in texts]
+        at = at[held]
+        for i, row in zip(at.tolist(), np.searchsorted(ends, at).tolist(), strict=True):
+            end = int(ends[row])
+            # A character cut at the outer end is no part of a phrase that fits.
+            found[row].append({"before": joined[max(end - len(texts[row]), i - head_bytes):i].decode(errors="ignore"),
+                               "after": joined[i + 1:min(end, i + 1 + tail_bytes)].decode(errors="ignore")})
+        return found
+
+    def find(texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.large_binary())
+        parts = (places([t or b"" for t in texts[i:i + TEXTS_AT_ONCE].to_pylist()]) for i in range(0, len(texts), TEXTS_AT_ONCE))
+        return pa.array([row for part in parts for row in part], pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())])))
+
+    return F.arrow_udf(find, "array<struct<before:string,after:string>>")
+
+
 class TextMatcher:
     """Finds the skills that free texts name.
 
     An alias without a blank must equal one of the text's tokens; an alias
     with a blank must occur anywhere in the text.  Every alias counts, with
     no longest-match rule, and an empty alias matches nothing.
+
+    Most places of a text name nothing.  Two tables of fixed size tell which
+    tokens, and which blanks by the bytes next to them, may belong to an
+    alias; only these leave their row and are joined.
     """
 
     def __init__(self, aliases: DataFrame):
@@ -53,20 +114,32 @@ class TextMatcher:
             F.when(blank > 0, F.expr("substring(alias, instr(alias, ' ') + 1)")).otherwise("").alias("tail"))
         key = F.when(F.col("phrase"), F.concat(F.right("head", F.lit(1)), F.lit(" "), F.left("tail", F.lit(1)))).otherwise(F.col("alias"))
         self.index = parts.select(key.alias("_key"), "head", "tail", "skill")
-        # How far phrases reach behind their first blank, and whether any begins or ends with it.
-        shape = parts.filter("phrase").agg(
-            F.max(F.length("tail")).alias("reach"),
-            *(F.coalesce(F.bool_or(c), F.lit(False)).alias(name) for name, c in (
-                ("bare", (F.col("head") == "") & (F.col("tail") == "")), ("begins", F.col("head") == ""), ("ends", F.col("tail") == ""))))
-        self.reach, self.bare, self.begins, self.ends = shape.first()
+        phrase, no_head, no_tail = F.col("phrase"), F.col("head") == "", F.col("tail") == ""
+        # How far phrases reach from their first blank, and whether any begins or ends with it.
+        head_bytes, tail_bytes, self.bare, self.begins, self.ends, marks = parts.agg(
+            *(F.max(F.when(phrase, F.octet_length(c))) for c in ("head", "tail")),
+            *(F.coalesce(F.bool_or(phrase & c), F.lit(False)) for c in (no_head & no_tail, no_head, no_tail)),
+            F.collect_set(F.when(~phrase, _mark(key)))).first()
+        table = np.zeros(MARKS, np.uint8)
+        table[np.array(marks, int) - 1] = 1
+        self.tokens = table.tobytes()
+        self.blanks = None
+        if head_bytes is not None:
+            near = parts.filter("phrase").select("head", "tail").mapInArrow(_near_blanks, "mask binary, mark int").distinct().collect()
+            table = np.zeros(MARKS, bool)
+            table[[r["mark"] for r in near]] = True
+            masks = sorted({int.from_bytes(r["mask"], "little") for r in near})
+            self.blanks = _phrase_finder(masks, table, head_bytes, tail_bytes)
+
+    def _may_name(self, token: Column) -> Column:
+        """Whether a token may be an alias; true for every alias."""
+        return F.substring(F.lit(self.tokens), _mark(token), F.lit(1)) == F.lit(b"\x01")
 
     def _keys(self) -> Column:
-        """What one place of a text offers to the index: a token, and a blank with the text around it."""
+        """What one place of a text offers to the index: a token, or a blank with the text around it."""
         nothing = F.lit("")
         offer = lambda key, before, after: F.struct(key.alias("key"), before.alias("before"), after.alias("after"))
-        token = offer(F.col("_place.token"), nothing, nothing)
-        if self.reach is None:
-            return F.array(token)
+        token = F.array(offer(F.col("_place.token"), nothing, nothing))
         before, after = F.col("_place.before"), F.col("_place.after")
         x, blank, y = F.right(before, F.lit(1)), F.lit(" "), F.left(after, F.lit(1))
         keys = [F.concat(x, blank, y)]
@@ -75,8 +148,16 @@ class TextMatcher:
         if self.ends:
             keys.append(F.concat(x, blank))
         if self.bare:
-            keys.append(F.when(after.isNotNull(), blank))
-        return F.array(token, *(offer(k, before, after) for k in keys))
+            keys.append(blank)
+        return F.when(F.col("_place.token").isNotNull(), token).otherwise(F.array(*(offer(k, before, after) for k in keys)))
+
+    def places(self, docs: DataFrame, keys: list[str], text: Column, pieces: Column) -> DataFrame:
+        """Rows (keys, _place) for the tokens and blanks of each text that may belong to an alias."""
+        place = lambda token, before, after: F.struct(*(c.cast("string").alias(n) for c, n in ((token, "token"), (before, "before"), (after, "after"))))
+        found = F.transform(F.filter(pieces, self._may_name), lambda t: place(t, F.lit(None), F.lit(None)))
+        if self.blanks:
+            found = F.concat(found, F.transform(self.blanks(text), lambda b: place(F.lit(None), b["before"], b["after"])))
+        return docs.select(*keys, F.explode(found).alias("_place"))
 
     def skills(self, docs: DataFrame, keys: list[str], text: Column, pieces: Column) -> DataFrame:
         """Rows (keys, skill) for the skills named in each lower-cased text; a skill may come more than once.
@@ -84,13 +165,7 @@ class TextMatcher:
         ``pieces`` are the tokens of the text.  Each text is cut once, so the
         work grows with its length.
         """
-        places = [F.array_distinct(pieces).alias("token")]
-        if self.reach is not None:
-            # The word before each blank, and as much of the text behind the blank as the longest phrase needs.
-            behind = F.regexp_extract_all(text, F.lit(f"(?s) (?=(.{{0,{self.reach}}}))"), F.lit(1))
-            places += [F.split(text, " ", -1).alias("before"), behind.alias("after")]
-        placed = docs.select(*keys, F.explode(F.arrays_zip(*places)).alias("_place"))
-        offered = placed.select(*keys, F.explode(self._keys()).alias("_at")).select(
+        offered = self.places(docs, keys, text, pieces).select(*keys, F.explode(self._keys()).alias("_at")).select(
             *keys, F.col("_at.key").alias("_key"), F.col("_at.before").alias("_before"), F.col("_at.after").alias("_after"))
         found = offered.join(self.index, "_key").filter(F.col("_before").endswith(F.col("head")) & F.col("_after").startswith(F.col("tail")))
         return found.select(*keys, "skill")

@@ -18,8 +18,17 @@ from skillscope.operators.spread import spread
 from skillscope.sources import schemas
 
 
+# Rows that a scan decodes at a time.  A search response has hundreds of kilobytes,
+# and Spark's default of 4096 rows would need more memory than a task has.
+ROWS_AT_ONCE = 64
+
+
 class RawTables:
-    """The raw input tables of one landing folder, read lazily by name."""
+    """The raw input tables of one landing folder, read lazily by name.
+
+    Opening them sets the session's number of rows that a Parquet scan decodes
+    at a time to ``ROWS_AT_ONCE``.
+    """
 
     SCHEMAS = {
         "offer_responses": schemas.OFFER_RESPONSE,
@@ -34,6 +43,7 @@ class RawTables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", ROWS_AT_ONCE)
 
     # Tables whose rows carry heavy per-row work (hit arrays, survey lines, HTML).
     SPREAD = {"offer_responses", "survey_rows", "catalog_pages", "detail_pages"}

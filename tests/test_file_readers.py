@@ -76,3 +76,9 @@ def test_csv_quoting_survives(spark):
            for r in rows}
     assert got == {"1": ("Python;SQL", "100", None),
                    "2": ('C "sharp";Go\nstill line two', " NA ", None)}
+
+
+def test_scans_hold_few_search_responses_at_a_time(spark, sf0001):
+    spark.conf.unset("spark.sql.parquet.columnarReaderBatchSize")
+    RawTables(spark, sf0001)
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 64

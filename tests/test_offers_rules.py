@@ -53,6 +53,14 @@ def test_matching_grows_with_the_length_of_a_text_and_not_with_its_square(spark)
     assert time.monotonic() - started < 60
 
 
+def test_only_places_that_may_name_a_skill_leave_their_text(spark):
+    texts = ["a made-up text without names " * 1000, "made up: " * 1000 + "sql server"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    matcher = matching.TextMatcher(b.aliases(spark))
+    places = matcher.places(docs, ["id"], F.col("text"), F.split("text", tx.TOKEN_SPLIT, -1)).collect()
+    assert {r["id"] for r in places} == {1} and len(places) == 2
+
+
 @pytest.mark.parametrize("title,skills", [
     ("Python/SQL (py)", {"Python", "SQL"}),
     ("Microsoft SQL Server", {"SQL", "SQL Server"}),
