@@ -6,6 +6,7 @@ code generation; nothing here runs Python per row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's str.isspace() sees it, listed as plain
 # ranges (a range class is cheaper per character than a Unicode property).
 WS_CLASS = r"\t\n\x0b\f\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if re.fullmatch(f"[{WS_CLASS}]", c))
 
 # Separators of the free-text tokenizer: runs of white space or - / ; , . ( ) [ ]
 TOKEN_SPLIT = rf"[{WS_CLASS}\-/;,.()\[\]]+"
@@ -35,7 +37,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (Python ``str.strip()``)."""
-    return F.regexp_replace(c, rf"^[{WS_CLASS}]+|[{WS_CLASS}]+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def tokenize(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 import time
 
@@ -53,6 +54,28 @@ def test_matching_grows_with_the_length_of_a_text_and_not_with_its_square(spark)
     assert time.monotonic() - started < 60
 
 
+@pytest.mark.parametrize("names", [NAMES, NAMES[1:3], NAMES[3:4], [], ["c\t d", "objective-c", "équipe", "\U0001f600 x", "ab cd"]])
+def test_an_excerpt_names_the_same_skills_as_its_text(spark, names):
+    rng = random.Random(5)
+    parts = [n for n in [*NAMES, "c\t d", "équipe", "\U0001f600", "abcdefghij"] if n] + list("ab cdxy é\n\t-.\xa0\x85\u2003\u3000\u2019\xab")
+    texts = ["", None, "\xa0", *("".join(rng.choices(parts, k=rng.randrange(1, 30))) for _ in range(600))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    matcher = matching.TextMatcher(b.aliases(spark, [(n, f"<{n}>") for n in names]))
+    short = docs.withColumn("text", matcher.excerpt(F.col("text")))
+    found = matcher.skills(short, ["id"], F.col("text"), F.split("text", tx.TOKEN_SPLIT, -1)).distinct().collect()
+    split = lambda t: re.split(r"[\s\-/;,.()\[\]]+", t)
+    expected = [(i, f"<{n}>") for i, t in enumerate(texts) for n in names if n and t and (n in t if " " in n else n in split(t))]
+    assert sorted(tuple(r) for r in found) == sorted(expected)
+
+
+def test_an_excerpt_leaves_out_what_names_nothing(spark):
+    texts = ["a made-up text without names " * 1000, "made up: " * 1000 + "sql server" + " and more" * 1000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    matcher = matching.TextMatcher(b.aliases(spark))
+    short = [r[0] for r in docs.orderBy("id").select(matcher.excerpt(F.col("text"))).collect()]
+    assert short[0] == "" and "sql server" in short[1] and len(short[1]) < 100
+
+
 def test_only_places_that_may_name_a_skill_leave_their_text(spark):
     texts = ["a made-up text without names " * 1000, "made up: " * 1000 + "sql server"]
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")

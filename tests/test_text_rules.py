@@ -56,6 +56,11 @@ def test_iso_local_timestamp(spark, text, expected):
     assert one(spark, text, tx.iso_local_timestamp) == expected
 
 
+@pytest.mark.parametrize("text", ["", None, "a", " a b ", "\u3000\xa0a\x85b\u2028\n", "\t\x1f ", "\u200ba\u200b", "é ", "a\n\n"])
+def test_white_space_is_stripped_as_in_python(spark, text):
+    assert one(spark, text, tx.strip_ws) == (text if text is None else text.strip())
+
+
 @pytest.mark.parametrize("text,expected", [
     ("100", 100.0), (" 85000 ", 85000.0), ("1.23E+05", 123000.0), ("-5.5", -5.5),
     ("NA", None), ("", None), ("NaN", None), ("not disclosed", None), ("Infinity", None),
