@@ -11,10 +11,30 @@ columnar, so later scans prune columns and push filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from skillscope.session import fresh_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each result that is written within, as soon as it is written.
+
+    Otherwise they stay until the JVM collects their plan, which adds up where
+    one job writes several large results.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def materialize(df: DataFrame, name: str = "stage", rows_at_once: int | None = None) -> DataFrame:
     """Write a result and read it back.

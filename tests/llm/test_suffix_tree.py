@@ -28,10 +28,9 @@ class PlainTree:
         self.single = {r[0]: n for r, n in self.runs.items() if len(r) == 1}
         self.total = sum(self.single.values())
         self.depth = depth
-        support = max(2, math.ceil(math.sqrt(self.total) / suffix_tree.SUPPORT))
         self.next = defaultdict(dict)
         for run, n in self.runs.items():
-            if n >= support and len(run) > 1:
+            if n >= 2 and len(run) > 1:
                 self.next[run[:-1]][run[-1]] = n
         self.states = set()
         for context in sorted(self.next, key=len):
@@ -100,3 +99,14 @@ def test_without_learning_texts_and_without_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert [r["score"] for r in suffix_tree.score_texts(docs, F.lit(None).cast("boolean")).collect()] == [0, 0]
     assert suffix_tree.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_text_found_twice_is_told_apart_in_a_corpus_of_any_size(spark):
+    rng = random.Random(3)
+    words = lambda n: " ".join("w%d" % rng.randrange(3000) for _ in range(n))
+    twice = words(50)
+    for others in (20, 400):
+        docs = spark.createDataFrame([(0, twice), (1, twice), *((i + 2, words(50)) for i in range(others))], "doc_id long, text string")
+        found = suffix_tree.score_texts(docs, F.lit(True)).orderBy("doc_id").collect()
+        assert all(r["score"] > r["base_score"] / 4 for r in found[:2])
+        assert all(r["score"] < r["base_score"] / 2 for r in found[2:])
